@@ -38,9 +38,10 @@ def is_digits(text: Column) -> Column:
 
 
 def digits_id(text: Column) -> Column:
-    """The id named by an all-digit path segment, as bigint; null when not all digits.
+    """The id named by an all-digit path segment, as bigint.
 
-    Ids beyond 64 bits cannot name a stored row; they become -1, which no key holds.
+    Null when the text is not all digits, or when the digits exceed 64 bits (such an id
+    cannot name a stored row); use ``is_digits`` to tell the two apart.
     """
     d = _as_decimal(text)
-    return F.when(is_digits(text), F.when(d <= F.lit(9223372036854775807), d.cast("bigint")).otherwise(F.lit(-1).cast("bigint")))
+    return F.when(is_digits(text) & (d <= F.lit(9223372036854775807)), d.cast("bigint"))

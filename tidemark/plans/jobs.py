@@ -110,3 +110,141 @@ def import_jsonl_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = B.import_jsonl(spark, T.landed_lines(spark, tables_dir), T.customers(spark, tables_dir),
                             work, on_error="fail")
     return B.strict_verdict(result.checked)
+
+
+# ---------------------------------------------------------------------------------------
+# Scans, exports and lookups
+# ---------------------------------------------------------------------------------------
+
+from tidemark.operators import export as X  # noqa: E402
+from tidemark.operators import legacy as G  # noqa: E402
+from tidemark.operators import lookups as L  # noqa: E402
+from tidemark.operators import quality as Q  # noqa: E402
+from tidemark.sources.table_store import TableStore  # noqa: E402
+
+
+def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row and column of the customer table, read back from a published table version."""
+    store = TableStore(spark, run_folder(spark, "scan-table") + "/table")
+    store.publish(CUSTOMER.select_in_order(T.customers(spark, tables_dir)), sort_within=["customer_id"])
+    return store.read()
+
+
+def export_table_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer table written as camelCase JSON lines, read back as (customer_id, json)."""
+    path = run_folder(spark, "export-table-json") + "/json"
+    X.write_json_lines(T.customers(spark, tables_dir), path)
+    return X.read_json_lines(spark, path)
+
+
+def find_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every id lookup answered in one join against the customer table."""
+    out = L.find_by_id(T.lookup_requests(spark, tables_dir), T.customers(spark, tables_dir))
+    return out.drop("requested_at")
+
+
+def find_by_mobile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every phone lookup answered: found, not_found or ambiguous, with the row when found."""
+    out = L.find_by_mobile(T.lookup_requests(spark, tables_dir), T.customers(spark, tables_dir))
+    return out.drop("requested_at")
+
+
+def ambiguous_mobiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phones held by more than one customer."""
+    return L.ambiguous_mobiles(T.customers(spark, tables_dir))
+
+
+def lookup_outcomes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup outcomes counted per UTC day and route kind."""
+    return L.lookup_outcomes_by_day(T.lookup_requests(spark, tables_dir), T.customers(spark, tables_dir))
+
+
+def top_requested_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most requested valid ids."""
+    return L.top_requested_ids(T.lookup_requests(spark, tables_dir), 10)
+
+
+def approx_hot_lookup_args(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup arguments asked for in more than 1% of their route's requests."""
+    return L.hot_arguments(T.lookup_requests(spark, tables_dir), 0.01)
+
+
+def _total_rows(spark: SparkSession, tables_dir: str) -> int:
+    return T.customers(spark, tables_dir).count()
+
+
+def count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table total and the page count each listing request would see."""
+    return L.count_pages(T.listing_requests(spark, tables_dir), _total_rows(spark, tables_dir))
+
+
+def sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole table ordered by name descending, then status ascending, with 1-based positions."""
+    work = run_folder(spark, "sort-rows")
+    out = L.sort_rows(T.customers(spark, tables_dir), [("customer_name", "desc"), ("reg_status", "asc")],
+                      f"{work}/ranked")
+    return out.select("pos", *CUSTOMER.names)
+
+
+def page_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of every listing request's page under its sort terms."""
+    work = run_folder(spark, "page-rows")
+    return L.page_rows(T.listing_requests(spark, tables_dir), T.customers(spark, tables_dir),
+                       _total_rows(spark, tables_dir), work)
+
+
+# ---------------------------------------------------------------------------------------
+# Audits and summaries of the stored table
+# ---------------------------------------------------------------------------------------
+
+
+def audit_stored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows that break a table rule, with every rule each breaks."""
+    return Q.audit_rows(T.customers(spark, tables_dir))
+
+
+def approx_distinct_mobiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per status: row count and estimated distinct phone numbers."""
+    est = Q.distinct_estimate(T.customers(spark, tables_dir), ["reg_status"], F.col("reg_mob"))
+    return est.select("reg_status", "rows", F.col("distinct").alias("mobiles"))
+
+
+def approx_distinct_ids_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current landed file: exact line count and estimated distinct valid customer ids."""
+    lines = current_lines(T.landed_lines(spark, tables_dir))
+    parsed = V.parse_lines(lines)
+    ids = F.when(F.col("is_object"), strict_int32(F.col("customer_id")))
+    est = Q.distinct_estimate(parsed, ["file_name", "generation"], ids)
+    return est.select("file_name", "generation", F.col("rows").alias("lines"), F.col("distinct").alias("ids"))
+
+
+def customer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers grouped by shared phone digits or normalised e-mail, transitively."""
+    return Q.identity_groups(T.customers(spark, tables_dir), run_folder(spark, "identity-groups"))
+
+
+# ---------------------------------------------------------------------------------------
+# The older customer copy
+# ---------------------------------------------------------------------------------------
+
+
+def evolve_legacy_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The older table kept as a Parquet table and evolved in place to the current schema."""
+    from tidemark.spec import spec_from_frame
+    spec = spec_from_frame(T.column_spec(spark, tables_dir))
+    work = run_folder(spark, "evolve-legacy")
+    name = "legacy_" + work.rsplit("-", 1)[-1]
+    return G.evolve_table(spark, T.legacy_details(spark, tables_dir), spec, f"{work}/table", name)
+
+
+def merge_legacy_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rows plus the older copy's customers the current table lacks, written as a new table."""
+    merged = G.merge_missing(T.customers(spark, tables_dir), T.legacy_details(spark, tables_dir))
+    store = TableStore(spark, run_folder(spark, "merge-legacy") + "/table")
+    store.publish(merged, sort_within=["customer_id"])
+    return store.read()
+
+
+def reconcile_legacy_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per older-copy id: whether it is current, and which text columns differ."""
+    return G.reconcile(T.legacy_details(spark, tables_dir), T.customers(spark, tables_dir))
