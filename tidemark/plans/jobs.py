@@ -248,3 +248,140 @@ def merge_legacy_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_legacy_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per older-copy id: whether it is current, and which text columns differ."""
     return G.reconcile(T.legacy_details(spark, tables_dir), T.customers(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------
+# Change requests: decoding, batch writes and the ordered replay
+# ---------------------------------------------------------------------------------------
+
+from tidemark.operators import change_log as C  # noqa: E402
+
+
+def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request body decoded leniently by key name, with the keys present."""
+    return C.decode_records(T.change_requests(spark, tables_dir))
+
+
+def dedupe_change_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change log with requests captured twice reduced to one copy."""
+    return C.distinct_requests(T.change_requests(spark, tables_dir))
+
+
+def _publish(spark: SparkSession, df: DataFrame, work: str) -> DataFrame:
+    store = TableStore(spark, f"{work}/table")
+    store.publish(df, sort_within=["customer_id"])
+    return store.read()
+
+
+def _batch(spark: SparkSession, tables_dir: str, kind: str, label: str):
+    work = run_folder(spark, label)
+    ops = C.ops_of_kind(T.change_requests(spark, tables_dir), kind, refuse_bad_status=(kind == "patch"))
+    table, resolved = C.apply_batch(ops, T.customers(spark, tables_dir), work)
+    resolved.ops.where(F.col("reason").isNotNull()).select("seq", "reason").write.parquet(f"{work}/refused")
+    return work, table, resolved
+
+
+def save_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All save requests as one batch upsert; unknown or missing ids get generated ids."""
+    work, table, _ = _batch(spark, tables_dir, "save", "save-rows")
+    return _publish(spark, table, work)
+
+
+def save_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accepted save request: the id it was saved under, whether it inserted, and its values."""
+    _, _, resolved = _batch(spark, tables_dir, "save", "save-rows")
+    return C.save_responses(resolved)
+
+
+def export_saved_rows_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved rows as the save route returns them: camelCase JSON with nulls written."""
+    _, _, resolved = _batch(spark, tables_dir, "save", "save-rows")
+    return C.save_responses(resolved).select("seq", X.row_json().alias("json"))
+
+
+def save_rows_keep_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch upsert that keeps a supplied unknown id instead of generating one."""
+    work = run_folder(spark, "save-rows-keep-ids")
+    ops = C.ops_of_kind(T.change_requests(spark, tables_dir), "save")
+    return _publish(spark, C.keep_ids_upsert(ops, T.customers(spark, tables_dir), work), work)
+
+
+def generate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive new ids for the save requests whose id is missing or not stored."""
+    work = run_folder(spark, "generate-ids")
+    table = T.customers(spark, tables_dir)
+    dec = C.decode_records(T.change_requests(spark, tables_dir).where(
+        (F.col("method") == "POST") & (F.col("route") == C.SAVE_ROUTE))).where("ok")
+    keys = table.select(F.col("customer_id").cast("bigint").alias("_k"))
+    new_rows = dec.join(keys, dec["customer_id"].cast("bigint") == keys["_k"], "left_anti")
+    max_row = table.agg(F.max(F.col("customer_id").cast("bigint"))).first()
+    return C.new_row_ids(new_rows, int(max_row[0] or 0), work)
+
+
+def replace_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All replace requests as one batch: whole-row replacement, inserts for unknown path ids."""
+    work, table, _ = _batch(spark, tables_dir, "put", "replace-rows")
+    return _publish(spark, table, work)
+
+
+def patch_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All patch requests applied in seq order: only present fields change, null clears."""
+    work, table, _ = _batch(spark, tables_dir, "patch", "patch-rows")
+    return _publish(spark, table, work)
+
+
+def delete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers removed by the delete requests; unknown or invalid ids change nothing."""
+    work, table, _ = _batch(spark, tables_dir, "delete", "delete-rows")
+    return _publish(spark, table, work)
+
+
+def apply_change_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change request as one batch against the table as it was before the batch."""
+    work = run_folder(spark, "apply-change-batch")
+    ops = C.request_ops(T.change_requests(spark, tables_dir), T.seed_rows(spark, tables_dir))
+    table, resolved = C.apply_batch(ops, T.customers(spark, tables_dir), work)
+    return _publish(spark, table, work)
+
+
+def seed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four seed rows saved into the table by the save rule, in ascending seed id order."""
+    work = run_folder(spark, "seed-table")
+    table, _ = C.replay(C.seed_ops(T.seed_rows(spark, tables_dir)), T.customers(spark, tables_dir), work)
+    return _publish(spark, table, work)
+
+
+def _replay(spark: SparkSession, tables_dir: str, label: str):
+    work = run_folder(spark, label)
+    ops = C.request_ops(T.change_requests(spark, tables_dir), T.seed_rows(spark, tables_dir))
+    table, resolved = C.replay(ops, T.customers(spark, tables_dir), work)
+    resolved.ops.where(F.col("reason").isNotNull()).select("seq", "method", "route", "reason").write.parquet(
+        f"{work}/refused")
+    return work, table, resolved
+
+
+def replay_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer table after every change request applied in seq order."""
+    work, table, _ = _replay(spark, tables_dir, "replay-change-log")
+    return _publish(spark, table, work)
+
+
+def change_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the ordered replay did with each request."""
+    _, _, resolved = _replay(spark, tables_dir, "replay-change-log")
+    return C.outcomes(resolved)
+
+
+def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every customer row under the change log, written as a history table."""
+    work, _, resolved = _replay(spark, tables_dir, "customer-versions")
+    hist = C.versions(resolved, T.customers(spark, tables_dir))
+    hist.write.parquet(f"{work}/history")
+    return spark.read.parquet(f"{work}/history")
+
+
+def table_change_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers added, removed or changed by the replay, with the changed columns."""
+    _, after, _ = _replay(spark, tables_dir, "table-change-diff")
+    before = CUSTOMER.select_in_order(T.customers(spark, tables_dir))
+    return C.diff_tables(before, after)
