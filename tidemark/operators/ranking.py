@@ -39,3 +39,41 @@ def global_positions(df: DataFrame, order: list[Column], work_path: str, name: s
             .join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1)
             .drop("_part", "_offset", "_mid"))
+
+
+
+def running_aggregates(df: DataFrame, order: list[str], aggs: dict[str, tuple[str, str]], work_path: str,
+                       inclusive: bool = True, partitions: int | None = None) -> DataFrame:
+    """``df`` with running sums or maxima along ``order`` (which must be unique).
+
+    ``aggs`` maps an output name to ``("sum" | "max", column)``. With ``inclusive`` the row
+    itself counts, otherwise only earlier rows do (a missing maximum is null, a missing sum 0).
+    Rows are range partitioned on ``order``; a table with one row per slice gives every
+    slice the total of all slices before it, and a window over each slice alone adds the
+    earlier rows of the same slice. No step gathers the rows in one task.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = materialize(df.repartitionByRange(n, *[F.col(c) for c in order])
+                         .withColumn("_part", F.spark_partition_id()), work_path)
+    fns = {"sum": F.sum, "max": F.max}
+    per_slice = tagged.groupBy("_part").agg(*[fns[f](c).alias(f"_s{name}") for name, (f, c) in aggs.items()])
+    before_slice = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per slice: these windows run over at most ``n`` rows.
+    earlier = per_slice.select("_part", *[fns[f](f"_s{name}").over(before_slice).alias(f"_e{name}")
+                                          for name, (f, _) in aggs.items()])
+    frame = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                     0 if inclusive else -1)
+    out = tagged.join(F.broadcast(earlier), "_part")
+    for name, (f, c) in aggs.items():
+        within = fns[f](c).over(frame)
+        if f == "sum":
+            value = F.coalesce(F.col(f"_e{name}"), F.lit(0)) + F.coalesce(within, F.lit(0))
+        else:
+            value = F.greatest(F.col(f"_e{name}"), within)
+        out = out.withColumn(name, value)
+    return out.drop("_part", *[f"_e{name}" for name in aggs])
+
+
+def max_before(df: DataFrame, order: str, value: str, work_path: str, name: str = "max_before") -> DataFrame:
+    """``df`` with ``name``: the greatest ``value`` among rows earlier in ``order`` (unique)."""
+    return running_aggregates(df, [order], {name: ("max", value)}, work_path, inclusive=False)

@@ -90,3 +90,32 @@ def bind_columns(checked: DataFrame, spec: TableSpec = CUSTOMER) -> DataFrame:
     """Rows that pass the per-line checks, as table columns in table order with their source line."""
     return checked.where(F.col("pre_reason").isNull()).select(
         "file_name", "generation", "line_no", *[F.col(c) for c in spec.names])
+
+
+def ordered_file_reasons(checked: DataFrame, file_order: str, stored_keys: DataFrame,
+                         key: str = "customer_id") -> DataFrame:
+    """Reasons for lines of several files loaded one after another, as one set-based step.
+
+    ``checked`` holds lines of several files (``check_lines`` output) with a column
+    ``file_order`` that orders the files (any comparable type, equal within a file).
+    Loading file by file, each against the table the earlier files left, refuses a good
+    line's id when it is stored, when it is on more than one good line of the same file, or
+    when an earlier file added it. An earlier file adds an id exactly when it holds the id
+    on one good line and the id is not stored, so the file that adds an id is the earliest
+    file holding it exactly once. That is a grouped minimum per id, so the result is exact
+    without a sequential pass over the files. ``stored_keys`` has one column ``key``.
+    """
+    good = checked.where(F.col("pre_reason").isNull())
+    bad = checked.where(F.col("pre_reason").isNotNull())
+    k = F.col(key).cast("bigint")
+    per_file = good.groupBy(k.alias("_k"), F.col(file_order).alias("_f")).agg(F.count("*").alias("_copies"))
+    owner = (per_file.where(F.col("_copies") == 1).groupBy("_k")
+             .agg(F.min("_f").alias("_owner")))
+    stored = stored_keys.select(F.col(key).cast("bigint").alias("_k")).distinct().withColumn("_stored", F.lit(True))
+    flags = (per_file.join(owner, "_k", "left").join(stored, "_k", "left")
+             .select("_k", "_f", (F.coalesce(F.col("_stored"), F.lit(False)) | (F.col("_copies") > 1)
+                                  | ~F.coalesce(F.col("_owner") == F.col("_f"), F.lit(False))).alias("_dup")))
+    joined = good.join(flags, (k == flags["_k"]) & (F.col(file_order) == flags["_f"]), "left")
+    good_out = joined.select(*checked.columns, F.when(F.col("_dup"), F.lit("duplicate_key")).alias("reason"))
+    bad_out = bad.select(*checked.columns, F.col("pre_reason").alias("reason"))
+    return good_out.unionByName(bad_out)

@@ -385,3 +385,80 @@ def table_change_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, after, _ = _replay(spark, tables_dir, "table-change-diff")
     before = CUSTOMER.select_in_order(T.customers(spark, tables_dir))
     return C.diff_tables(before, after)
+
+
+# ---------------------------------------------------------------------------------------
+# Arrival notices, landed-line reports, inserts and change-log reports
+# ---------------------------------------------------------------------------------------
+
+from tidemark.operators import arrivals as AR  # noqa: E402
+from tidemark.operators import change_reports as CR  # noqa: E402
+from tidemark.operators import landed_reports as LR  # noqa: E402
+
+
+def dedupe_arrival_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per arrival notice with its first delivery and number of deliveries."""
+    return AR.first_deliveries(T.file_arrivals(spark, tables_dir)).select(
+        "event_id", "bucket", "name", "generation", "size_bytes", "content_type", "time_created",
+        "first_delivered_at", "deliveries")
+
+
+def unloadable_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Announced object versions with no landed line."""
+    return AR.unloadable(T.file_arrivals(spark, tables_dir), T.landed_lines(spark, tables_dir))
+
+
+def unannounced_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed object versions no notice of the watched bucket names."""
+    return AR.unannounced(T.file_arrivals(spark, tables_dir), T.landed_lines(spark, tables_dir))
+
+
+def overwritten_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File names with several versions and how many lines the latest kept."""
+    return AR.overwritten(T.landed_lines(spark, tables_dir))
+
+
+def arrival_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: approximate median and 95th percentile of creation-to-delivery delay."""
+    return AR.delay_quantiles(T.file_arrivals(spark, tables_dir))
+
+
+def repeated_landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record texts that land on two or more current lines."""
+    return LR.repeated_records(current_lines(T.landed_lines(spark, tables_dir)))
+
+
+def _bound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.bind_columns(V.check_lines(current_lines(T.landed_lines(spark, tables_dir))))
+
+
+def landed_id_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival month: bound records and how many collide with stored or repeated ids."""
+    return LR.id_overlap(_bound(spark, tables_dir), T.customers(spark, tables_dir))
+
+
+def insert_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed landed records inserted under their own ids, conflicting ids refused."""
+    work = run_folder(spark, "insert-rows")
+    table = LR.insert_rows(_bound(spark, tables_dir), T.customers(spark, tables_dir))
+    return _publish(spark, table, work)
+
+
+def insert_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming landed records an insert refuses for key conflicts."""
+    return LR.insert_conflicts(_bound(spark, tables_dir), T.customers(spark, tables_dir))
+
+
+def sample_refused_lines(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible Bernoulli sample of refused landed lines, with reasons and text."""
+    return LR.sample_refused(_checked_current(spark, tables_dir), fraction, seed)
+
+
+def change_activity_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per targeted customer id: change requests by method, first and last arrival."""
+    return CR.activity_by_customer(T.change_requests(spark, tables_dir))
+
+
+def late_change_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change requests received before an earlier-numbered one, and by how much."""
+    return CR.late_requests(T.change_requests(spark, tables_dir), run_folder(spark, "late-requests") + "/ranged")

@@ -46,35 +46,13 @@ def current_lines(lines: DataFrame, skip_hidden: bool = True) -> DataFrame:
     return distinct_lines(lines.join(latest, ["file_name", "generation"], "left_semi"))
 
 
-def encode_object_name(name: str) -> str:
-    """File name under which an object is kept in a landing folder.
-
-    Object names contain ``/`` and may start with ``_`` or ``.``, which file readers treat as
-    hidden. The name becomes one path component: ``~`` is written ``~t``, ``/`` is written
-    ``~s``, and an ``o-`` prefix keeps it visible.
-    """
-    return "o-" + name.replace("~", "~t").replace("/", "~s")
-
-
-def decode_object_name(component: Column) -> Column:
-    """Inverse of ``encode_object_name`` as a column expression."""
-    body = F.regexp_replace(component, "^o-", "")
-    return F.replace(F.replace(body, F.lit("~s"), F.lit("/")), F.lit("~t"), F.lit("~"))
-
-
-def landed_file_path(root: str, name: str, generation: int) -> str:
-    """Where one object version is kept: ``<root>/g=<generation>/<encoded name>``."""
-    return f"{root.rstrip('/')}/g={generation}/{encode_object_name(name)}"
-
-
-def _path_columns(path: Column) -> tuple[Column, Column]:
-    gen = F.regexp_extract(path, r"/g=(-?[0-9]+)/[^/]*$", 1).cast("bigint")
-    name = decode_object_name(F.regexp_extract(path, r"/([^/]*)$", 1))
-    return name, gen
+# A landing folder keeps each object version as text files under
+# ``<root>/g=<generation>/f=<object name>/``; Spark escapes the name in the folder name.
+LANDING_SCHEMA = "value string, g bigint, f string"
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Read a landing folder (see ``landed_file_path``) as one row per physical line.
+    """Read a landing folder as one row per physical line.
 
     Lines end at LF or CR LF, neither kept; a CR inside a line is kept; blank lines are kept
     as empty strings; a byte-order mark at the start of a file is dropped. ``line_no`` is the
@@ -83,19 +61,23 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     per split), and each line adds its position within its split. No file is read by one task
     as a whole and no row passes through the driver.
     """
-    raw = (spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/*/*")
-           .select(F.col("value"),
-                   F.col("_metadata.file_path").alias("path"),
-                   F.col("_metadata.file_block_start").alias("block_start"))
-           .withColumn("_row", F.monotonically_increasing_id()))
-    return number_lines(raw)
+    return number_lines(text_rows(spark.read.schema(LANDING_SCHEMA).option("lineSep", "\n").text(root)))
+
+
+def text_rows(df: DataFrame) -> DataFrame:
+    """Raw text rows of a landing folder with their object, split and read position."""
+    return (df.select("value", F.col("f").alias("file_name"), F.col("g").alias("generation"),
+                      F.col("_metadata.file_path").alias("path"),
+                      F.col("_metadata.file_block_start").alias("block_start"))
+            .withColumn("_row", F.monotonically_increasing_id()))
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
-    """Turn (value, path, block_start, _row) rows into (file_name, generation, line_no, value)."""
+    """Turn ``text_rows`` output into (file_name, generation, line_no, value)."""
     from pyspark.sql import Window
 
     per_split = raw.groupBy("path", "block_start").agg(F.count("*").alias("n"))
+    # One row per file split: the running sum within a file covers its few splits.
     offsets = per_split.withColumn(
         "before",
         F.coalesce(F.sum("n").over(Window.partitionBy("path").orderBy("block_start")
@@ -104,7 +86,6 @@ def number_lines(raw: DataFrame) -> DataFrame:
     within = Window.partitionBy("path", "block_start").orderBy("_row")
     numbered = (raw.join(offsets, ["path", "block_start"])
                 .withColumn("line_no", (F.col("before") + F.row_number().over(within)).cast("int")))
-    name, gen = _path_columns(F.col("path"))
     value = F.regexp_replace(F.col("value"), "\r\\z", "")
     value = F.when(F.col("line_no") == 1, F.regexp_replace(value, "^" + BOM, "")).otherwise(value)
-    return numbered.select(name.alias("file_name"), gen.alias("generation"), "line_no", value.alias("value"))
+    return numbered.select("file_name", "generation", "line_no", value.alias("value"))
