@@ -462,3 +462,13 @@ def change_activity_by_customer(spark: SparkSession, tables_dir: str) -> DataFra
 def late_change_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change requests received before an earlier-numbered one, and by how much."""
     return CR.late_requests(T.change_requests(spark, tables_dir), run_folder(spark, "late-requests") + "/ranged")
+
+
+def reimport_is_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table after running the same bulk load twice; the second run adds nothing."""
+    work = run_folder(spark, "reimport")
+    lines = T.landed_lines(spark, tables_dir)
+    first = B.import_jsonl(spark, lines, T.customers(spark, tables_dir), f"{work}/first")
+    second = B.import_jsonl(spark, lines, first.table(), f"{work}/second",
+                            loaded_files=spark.read.parquet(f"{work}/first/loaded_files"))
+    return second.table()
