@@ -188,7 +188,9 @@ def _writes(kind: Column) -> Column:
 def resolve(ops: DataFrame, table: DataFrame, mode: str, work: str) -> Resolved:
     """Decide for every operation whether it inserts, replaces, patches, deletes or does nothing,
     and which id it touches. See the module docstring for the two modes."""
-    spark = ops.sparkSession
+    # The decoded operations are written once: every later step reads them instead of
+    # planning the body decoding again.
+    ops = materialize(ops, f"{work}/ops")
     keys = table.select(F.col(KEY).cast("bigint").alias("x")).withColumn("_in_t0", F.lit(True))
     max_row = table.agg(F.max(F.col(KEY).cast("bigint"))).first()
     max0 = int(max_row[0]) if max_row[0] is not None else 0
