@@ -78,13 +78,16 @@ def refusal(r):
     return kind, None
 
 
-def replay(requests, stored, seeds):
-    """Sequential replay; returns (final table, outcomes {seq: (outcome, id, reason)})."""
-    t = table_of(stored)
+def replay(requests, stored, seeds, history=None):
+    """Sequential replay; returns (final table, outcomes {seq: (outcome, id, reason)}).
+
+    With a ``history`` list, every write appends (id, seq, deleted, values)."""
+    t = _Tracked(table_of(stored), history)
     held = max(t, default=0)
     out = {}
     seed_rows = sorted(seeds, key=lambda s: s["customer_id"])
     for r in distinct(requests):
+        t.seq = r["seq"]
         kind, reason = refusal(r)
         if reason is not None:
             out[r["seq"]] = ("refused", None, reason)
@@ -139,6 +142,44 @@ def replay(requests, stored, seeds):
     return t, out
 
 
+class _Tracked(dict):
+    """A table that records each write of a row in seq order."""
+
+    def __init__(self, rows, history):
+        super().__init__(rows)
+        self.history = history
+        self.seq = None
+
+    def __setitem__(self, k, v):
+        super().__setitem__(k, v)
+        if self.history is not None:
+            self.history.append((k, self.seq, False, v))
+
+    def __delitem__(self, k):
+        super().__delitem__(k)
+        if self.history is not None:
+            self.history.append((k, self.seq, True, (None, None, None, None)))
+
+
+def versions(requests, stored, seeds):
+    """Rows (id, version, from_seq, to_seq, deleted, values...) of every row version."""
+    history = []
+    replay(requests, stored, seeds, history)
+    per = {}
+    for r in stored:
+        per[r["customer_id"]] = [(None, False, (r["customer_name"], r["reg_email"], r["reg_mob"], r["reg_status"]))]
+    for k, seq, deleted, vals in history:
+        per.setdefault(k, [None]).append((seq, deleted, vals))
+    out = []
+    for k, vs in per.items():
+        for i, v in enumerate(vs):
+            if v is None:
+                continue
+            nxt = vs[i + 1][0] if i + 1 < len(vs) else None
+            out.append((k, i, v[0], nxt, v[1], *v[2]))
+    return out
+
+
 def batch_saves(requests, stored, method="POST", route=SAVE):
     """Batch save (POST /insert) or replace (PUT by id) against the table before the batch.
 

@@ -73,3 +73,45 @@ def test_generate_ids(spark, tables):
                 nxt += 1
                 want.append((r["seq"], nxt))
     assert_same(spark_rows(jobs.generate_ids(spark, path)), want)
+
+
+def test_customer_versions(spark, tables):
+    path, reqs, stored, seeds = tables
+    assert_same(spark_rows(jobs.customer_versions(spark, path)), BC.versions(reqs, stored, seeds))
+
+
+def test_table_change_diff(spark, tables):
+    path, reqs, stored, seeds = tables
+    after, _ = BC.replay(reqs, stored, seeds)
+    before = BC.table_of(stored)
+    names = ["customer_name", "reg_email", "reg_mob", "reg_status"]
+    want = []
+    for k in set(before) | set(after):
+        if k not in before:
+            want.append((k, "added", []))
+        elif k not in after:
+            want.append((k, "removed", []))
+        else:
+            diff = [n for n, a, b in zip(names, before[k], after[k]) if a != b]
+            if diff:
+                want.append((k, "changed", diff))
+    assert_same(spark_rows(jobs.table_change_diff(spark, path)), want)
+
+
+def test_save_rows_keep_ids(spark, tables):
+    path, reqs, stored, _ = tables
+    t0 = BC.table_of(stored)
+    accepted = []
+    for r in BC.distinct(reqs):
+        if r["method"] == "POST" and r["route"] == BC.SAVE and r["body"] is not None:
+            is_obj, ok, cid, vals, _ = BC.decode(r["body"])
+            if is_obj and ok and not BC.too_long(r["body"]):
+                accepted.append((cid, vals))
+    top = max([*t0, *[c for c, _ in accepted if c is not None]], default=0)
+    t = dict(t0)
+    for cid, vals in accepted:
+        if cid is None:
+            top += 1
+            cid = top
+        t[cid] = BC.row_of(vals)
+    assert_same(spark_rows(jobs.save_rows_keep_ids(spark, path)), BC.as_rows(t))
