@@ -91,10 +91,12 @@ def parse_record(value: Column, spec: TableSpec = CUSTOMER) -> list[Column]:
 def json_values(value: Column) -> tuple[Column, Column]:
     """(keys, vals) of any one-object line: distinct keys sorted by code point, values as text.
 
-    Relies on ``spark.sql.mapKeyDedupPolicy=LAST_WIN`` so a repeated key keeps its last value.
+    The JSON reader keeps every occurrence of a repeated key in the map; rebuilding the map
+    from its entries applies ``spark.sql.mapKeyDedupPolicy=LAST_WIN`` (set by
+    ``tidemark.session.configure``), so a repeated key keeps its last value.
     """
     text = clean_line(value)
-    m = F.from_json(text, "map<string,string>", STRICT_JSON_OPTIONS)
+    m = F.map_from_entries(F.map_entries(F.from_json(text, "map<string,string>", STRICT_JSON_OPTIONS)))
     # Keys are distinct after de-duplication; Spark orders strings by UTF-8 bytes, which is
     # Unicode code point order.
     entries = F.array_sort(F.map_entries(m))
