@@ -15,7 +15,7 @@ from tidemark.functions.integers import is_strict_int32, strict_int32
 from tidemark.functions.json_text import clean_line, is_one_object, json_values
 from tidemark.operators import validation as V
 from tidemark.plans import bulk_load as B
-from tidemark.session import run_folder
+from tidemark.session import materialize, run_folder
 from tidemark.sources import tables as T
 from tidemark.sources.landed import LINE_KEY, current_lines, distinct_lines
 from tidemark.spec import CUSTOMER
@@ -51,8 +51,10 @@ def cast_ints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _checked_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = current_lines(T.landed_lines(spark, tables_dir))
-    return V.with_reasons(V.check_lines(lines), T.customers(spark, tables_dir))
+    """Current lines with their reasons; the per-line checks are written once and reused."""
+    work = run_folder(spark, "checked-lines")
+    checked = materialize(V.check_lines(current_lines(T.landed_lines(spark, tables_dir))), f"{work}/parsed")
+    return V.with_reasons(checked, T.customers(spark, tables_dir))
 
 
 def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
