@@ -157,3 +157,20 @@ def test_distinct_mobile_estimates(spark, path):
             assert got[k][1] == len(s)
         else:
             assert abs(got[k][1] - len(s)) <= 0.05 * len(s)
+
+
+def test_sample_refused_lines(spark, path):
+    lines, reasons = _reasons(path)
+    raw = {(r["file_name"], r["generation"], r["line_no"]): r["value"] for r in lines}
+    refused = {k: r for k, (r, _) in reasons.items() if r}
+    for fraction in (0.01, 0.3):
+        got = spark_rows(jobs.sample_refused_lines(spark, path, fraction=fraction, seed=7))
+        again = spark_rows(jobs.sample_refused_lines(spark, path, fraction=fraction, seed=7))
+        assert sorted(got) == sorted(again)
+        n = len(refused)
+        sd = (n * fraction * (1 - fraction)) ** 0.5
+        assert abs(len(got) - n * fraction) <= 4 * sd + 1
+        for f, g, no, reason, value in got:
+            k = (f, g, no)
+            assert refused[k] == reason
+            assert value == (raw[k][:-1] if raw[k].endswith("\r") else raw[k])
