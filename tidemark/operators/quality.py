@@ -76,7 +76,8 @@ def identity_groups(table: DataFrame, work: str) -> DataFrame:
 
     The customers and their keys form a bipartite graph. Labels start as each customer's own
     id and are propagated by alternating minimum steps (key label = least label of its
-    customers, customer label = least label of its keys) until no label changes. Each step
+    customers, customer label = least label of its keys), each followed by a pointer jump
+    (a customer's label becomes its label's label), until no label changes. Each step
     is two grouped minimums and two joins; a key shared by a huge number of customers is one
     partially aggregated group, never a list of pairs. Each step's labels are written out to
     cut the lineage, so the loop's cost does not grow with the number of steps.
@@ -94,9 +95,16 @@ def identity_groups(table: DataFrame, work: str) -> DataFrame:
         step += 1
         key_label = (edges.join(labels, "cid").groupBy("k").agg(F.min("label").alias("klabel")))
         proposed = (edges.join(key_label, "k").groupBy("cid").agg(F.min("klabel").alias("klabel")))
-        new = (labels.join(proposed, "cid", "left")
-               .select("cid", F.least("label", F.coalesce("klabel", "label")).alias("label"),
-                       (F.col("klabel") < F.col("label")).alias("_changed")))
+        spread = (labels.join(proposed, "cid", "left")
+                  .select("cid", F.col("label").alias("_old"),
+                          F.least("label", F.coalesce("klabel", "label")).alias("label")))
+        spread = materialize(spread, f"{work}/spread-{step}")
+        # Pointer jumping: a customer takes the label of its label, so a long chain of
+        # linked customers settles in a number of steps that grows with the log of its length.
+        hop = spread.select(F.col("cid").alias("label"), F.col("label").alias("_hop"))
+        new = (spread.join(hop, "label", "left")
+               .select("cid", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"))
+        new = new.select("cid", "label", (F.col("label") < F.col("_old")).alias("_changed"))
         new = materialize(new, f"{work}/labels-{step}")
         if new.where("_changed").limit(1).count() == 0:
             labels = new.drop("_changed")
