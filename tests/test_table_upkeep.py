@@ -174,3 +174,54 @@ def test_sample_refused_lines(spark, path):
             k = (f, g, no)
             assert refused[k] == reason
             assert value == (raw[k][:-1] if raw[k].endswith("\r") else raw[k])
+
+
+def _bound(path):
+    lines = brute.table(f"{path}/landed_lines.parquet")
+    out = []
+    for r in brute.current_lines(lines):
+        reason, row = brute.pre_reason(r["value"])
+        if reason is None:
+            out.append((r["file_name"], r["generation"], r["line_no"], row))
+    return out
+
+
+def test_landed_id_overlap_and_conflicts(spark, path):
+    bound = _bound(path)
+    stored = {r["customer_id"] for r in brute.table(f"{path}/customer_details.parquet")}
+    copies = {}
+    for *_, row in bound:
+        copies[row[0]] = copies.get(row[0], 0) + 1
+    months = {}
+    for f, g, n, row in bound:
+        parts = f.split("/")
+        m = "/".join(parts[1:3]) if parts[0] == "inbound" else parts[0]
+        a = months.setdefault(m, [0, 0, 0])
+        a[0] += 1
+        a[1] += row[0] in stored
+        a[2] += copies[row[0]] > 1
+    assert_same(spark_rows(jobs.landed_id_overlap(spark, path)), [(m, *v) for m, v in months.items()])
+    conflicts = [(f, g, n, row[0], row[0] in stored, copies[row[0]]) for f, g, n, row in bound
+                 if row[0] in stored or copies[row[0]] > 1]
+    assert_same(spark_rows(jobs.insert_conflicts(spark, path)), conflicts)
+
+
+def test_distinct_ids_per_file(spark, path):
+    lines = brute.table(f"{path}/landed_lines.parquet")
+    per = {}
+    for r in brute.current_lines(lines):
+        n, ids = per.get((r["file_name"], r["generation"]), (0, set()))
+        obj = brute.parse_object(r["value"])
+        if obj is not None:
+            cid = brute.strict_int(brute.as_text(obj.get("customerId")))
+            if cid is not None:
+                ids.add(cid)
+        per[(r["file_name"], r["generation"])] = (n + 1, ids)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in spark_rows(jobs.approx_distinct_ids_per_file(spark, path))}
+    assert set(got) == set(per)
+    for k, (n, ids) in per.items():
+        assert got[k][0] == n
+        if len(ids) <= 1000:
+            assert got[k][1] == len(ids)
+        else:
+            assert abs(got[k][1] - len(ids)) <= 0.05 * len(ids)
