@@ -100,3 +100,23 @@ def test_global_positions_do_not_depend_on_partitioning(spark):
     b = global_positions(df.repartition(11), [F.col("k"), F.col("u")], run_folder(spark, "pos") + "/b", partitions=2)
     assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
     assert sorted(r["pos"] for r in a.collect()) == list(range(1, 501))
+
+
+def test_segmented_scan_with_a_hot_key(spark):
+    from tidemark.operators.ranking import segmented_scan
+    # Key 1 holds most rows, so it spans several slices; other keys are small.
+    rows = [(1 if i % 10 else i % 7 + 2, i, (i * 13) % 17) for i in range(600)]
+    df = spark.createDataFrame(rows, "k int, o int, v int")
+    out = segmented_scan(df, "k", "o", run_folder(spark, "seg") + "/s", {"m": F.col("v")}, {"nxt": "o"},
+                         partitions=7)
+    got = {(r["k"], r["o"]): (r["_n"], r["m"], r["nxt"]) for r in out.collect()}
+    per = {}
+    for k, o, v in rows:
+        per.setdefault(k, []).append((o, v))
+    for k, items in per.items():
+        items.sort()
+        m = None
+        for i, (o, v) in enumerate(items):
+            m = v if m is None else max(m, v)
+            nxt = items[i + 1][0] if i + 1 < len(items) else None
+            assert got[(k, o)] == (i + 1, m, nxt)

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.integers import digits_id, is_digits, is_strict_int32, strict_int32
 from tidemark.functions.json_text import body_keys_present, clean_line, is_one_object, object_fields
-from tidemark.operators.ranking import global_positions
+from tidemark.operators.ranking import global_positions, segmented_scan
 from tidemark.session import materialize
 from tidemark.spec import CUSTOMER
 
@@ -157,18 +157,38 @@ def request_ops(requests: DataFrame, seeds: DataFrame | None = None, refuse_bad_
         *[sets[c].alias(f"set_{c}") for c in VALUES],
     )
     if seeds is not None:
-        # The seed table is a fixed four-row input, so it is broadcast to the seeding requests.
-        s = seeds.select(F.col(KEY).cast("bigint").alias("_sid"), *VALUES)
-        s = s.withColumn("sub", F.row_number().over(Window.orderBy("_sid")).cast("int"))
         seed_reqs = ops.where(F.col("kind") == "seed").select("seq", "method", "route", "received_at")
-        seed_ops = seed_reqs.join(F.broadcast(s), how="cross").select(
-            "seq", "sub", "method", "route", "received_at", F.lit("seed_row").alias("kind"),
-            F.col("_sid").alias("x"), F.lit(None).cast("string").alias("reason"), *VALUES,
-            *[F.lit(True).alias(f"set_{c}") for c in VALUES])
+        each = F.explode(seed_structs(seeds)).alias("_s")
+        seed_ops = seed_reqs.select("*", each).select(
+            "seq", F.col("_s.sub").alias("sub"), "method", "route", "received_at",
+            F.lit("seed_row").alias("kind"), F.col("_s.x").alias("x"), F.lit(None).cast("string").alias("reason"),
+            *[F.col(f"_s.{c}").alias(c) for c in VALUES], *[F.lit(True).alias(f"set_{c}") for c in VALUES])
         ops = ops.unionByName(seed_ops)
     return ops.withColumn("_ord", F.col("seq") * SUB_SLOTS + F.col("sub"))
 
 
+MAX_SEED_ROWS = SUB_SLOTS - 1
+
+
+def seed_structs(seeds: DataFrame) -> Column:
+    """The seed rows as a literal array of structs (x, sub, values), in ascending seed id order.
+
+    The seed table is a fixed list of a few rows that every seeding request saves; it is
+    read once, with its size checked, and written into the plan as constants.
+    """
+    rows = seeds.select(F.col(KEY).cast("bigint").alias("x"), *VALUES).limit(MAX_SEED_ROWS + 1).collect()
+    if len(rows) > MAX_SEED_ROWS:
+        raise ValueError(f"the seed table holds more than {MAX_SEED_ROWS} rows")
+    rows = sorted(rows, key=lambda r: r["x"])
+    types = {"x": "bigint", "customer_name": "string", "reg_email": "string", "reg_mob": "string",
+             "reg_status": "int"}
+    structs = [F.struct(F.lit(r["x"]).cast("bigint").alias("x"), F.lit(i).cast("int").alias("sub"),
+                        *[F.lit(r[c]).cast(types[c]).alias(c) for c in VALUES])
+               for i, r in enumerate(rows, start=1)]
+    empty = "array<struct<x:bigint,sub:int,customer_name:string,reg_email:string,reg_mob:string,reg_status:int>>"
+    return F.array(*structs) if structs else F.lit(None).cast(empty)
+
+
 # ---------------------------------------------------------------------------------------
 # Resolving targets
 # ---------------------------------------------------------------------------------------
@@ -292,7 +312,7 @@ def outcomes(resolved: Resolved) -> DataFrame:
     return ops.select("seq", "method", "route", "outcome", cid.cast("bigint").alias(KEY), "reason")
 
 
-def versions(resolved: Resolved, table: DataFrame) -> DataFrame:
+def versions(resolved: Resolved, table: DataFrame, work_path: str) -> DataFrame:
     """Every version of every row: version 0 is the initial row, each write starts the next one.
 
     Columns: customer_id, version, from_seq, to_seq, deleted, and the four value columns.
@@ -303,33 +323,31 @@ def versions(resolved: Resolved, table: DataFrame) -> DataFrame:
     initial = t0.select(KEY, F.lit(-1).cast("bigint").alias("seq"), F.lit(-1).cast("bigint").alias("_ord"),
                         F.lit("initial").alias("outcome"), *VALUES, *[F.lit(True).alias(f"set_{c}") for c in VALUES])
     hist = initial.unionByName(eff)
-    w = Window.partitionBy(KEY).orderBy("_ord")
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
     deleted = F.col("outcome") == "deleted"
-    vals = [F.max(F.when(~deleted & F.col(f"set_{c}"), F.struct("_ord", F.col(c).alias("v")))).over(running)
-            .getField("v").alias(c) for c in VALUES]
-    has_initial = F.max(F.when(F.col("outcome") == "initial", 1).otherwise(0)).over(Window.partitionBy(KEY))
-    out = hist.select(
+    # Per column, the latest value set so far: a running maximum of (order, value).
+    maxes = {f"_v_{c}": F.when(~deleted & F.col(f"set_{c}"), F.struct("_ord", F.col(c).alias("v"))) for c in VALUES}
+    scanned = segmented_scan(hist, KEY, "_ord", work_path, maxes, {"to_seq": "seq"}, count_name="_n")
+    has_initial = initial.select(KEY, F.lit(1).alias("_init"))
+    out = scanned.join(has_initial, KEY, "left").select(
         KEY,
-        (F.row_number().over(w) - has_initial).cast("int").alias("version"),
+        (F.col("_n") - F.coalesce(F.col("_init"), F.lit(0))).cast("int").alias("version"),
         F.when(F.col("seq") >= 0, F.col("seq")).alias("from_seq"),
-        F.lead("seq").over(w).alias("to_seq"),
+        "to_seq",
         deleted.alias("deleted"),
-        *[F.when(~deleted, v) for v in vals],
+        *[F.when(~deleted, F.col(f"_v_{c}.v")).alias(c) for c in VALUES],
     )
-    return out.toDF(KEY, "version", "from_seq", "to_seq", "deleted", *VALUES)
+    return out
 
 
 def seed_ops(seeds: DataFrame, seq: int = 0) -> DataFrame:
     """The seed rows as save operations of one seeding request, in ascending seed id order."""
-    s = seeds.select(F.col(KEY).cast("bigint").alias("x"), *VALUES)
-    # The seed table is a fixed four-row input; numbering it needs no partitioning.
-    s = s.withColumn("sub", F.row_number().over(Window.orderBy("x")).cast("int"))
-    return s.select(
-        F.lit(seq).cast("bigint").alias("seq"), "sub", F.lit("POST").alias("method"), F.lit(SEED_ROUTE).alias("route"),
-        F.lit(None).cast("timestamp").alias("received_at"), F.lit("seed_row").alias("kind"), "x",
-        F.lit(None).cast("string").alias("reason"), *VALUES, *[F.lit(True).alias(f"set_{c}") for c in VALUES],
-        (F.lit(seq) * SUB_SLOTS + F.col("sub")).cast("bigint").alias("_ord"))
+    one = seeds.sparkSession.range(1).select(F.explode(seed_structs(seeds)).alias("_s"))
+    return one.select(
+        F.lit(seq).cast("bigint").alias("seq"), F.col("_s.sub").alias("sub"), F.lit("POST").alias("method"),
+        F.lit(SEED_ROUTE).alias("route"), F.lit(None).cast("timestamp").alias("received_at"),
+        F.lit("seed_row").alias("kind"), F.col("_s.x").alias("x"), F.lit(None).cast("string").alias("reason"),
+        *[F.col(f"_s.{c}").alias(c) for c in VALUES], *[F.lit(True).alias(f"set_{c}") for c in VALUES],
+        (F.lit(seq) * SUB_SLOTS + F.col("_s.sub")).cast("bigint").alias("_ord"))
 
 
 # ---------------------------------------------------------------------------------------

@@ -77,3 +77,46 @@ def running_aggregates(df: DataFrame, order: list[str], aggs: dict[str, tuple[st
 def max_before(df: DataFrame, order: str, value: str, work_path: str, name: str = "max_before") -> DataFrame:
     """``df`` with ``name``: the greatest ``value`` among rows earlier in ``order`` (unique)."""
     return running_aggregates(df, [order], {name: ("max", value)}, work_path, inclusive=False)
+
+
+def segmented_scan(df: DataFrame, key: str, order: str, work_path: str, maxes: dict[str, Column],
+                   leads: dict[str, str], count_name: str = "_n", partitions: int | None = None) -> DataFrame:
+    """Per ``key``, in ``order`` (unique within a key): running maxima, the row's 1-based
+    number and the next row's value of some columns, without a window over a whole key.
+
+    ``maxes`` maps an output name to an expression whose running maximum (this row
+    included) is wanted; ``leads`` maps an output name to a column whose value on the next
+    row of the same key is wanted (null on the last). Rows are range partitioned on
+    (key, order), so one key's rows, however many, are spread over consecutive slices.
+    Windows run within one slice and key only. A table with one row per (slice, key) then
+    gives every slice what the earlier slices of its key hold (running maxima and counts)
+    and the first row of the next slice of its key (for the next-row values); a key spans at
+    most as many rows of that table as there are slices.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    src = df.select("*", *[e.alias(f"_mx_{k}") for k, e in maxes.items()])
+    tagged = materialize(src.repartitionByRange(n, F.col(key), F.col(order))
+                         .withColumn("_part", F.spark_partition_id()), work_path)
+    within = Window.partitionBy("_part", key).orderBy(order)
+    upto = within.rowsBetween(Window.unboundedPreceding, 0)
+    first_of = F.min(F.struct(F.col(order).alias("_o"), *[F.col(c).alias(f"_l_{k}") for k, c in leads.items()]))
+    per_slice = tagged.groupBy("_part", key).agg(
+        F.count("*").alias("_cnt"), first_of.alias("_first"),
+        *[F.max(f"_mx_{k}").alias(f"_smx_{k}") for k in maxes])
+    by_key = Window.partitionBy(key).orderBy("_part")
+    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    carries = per_slice.select(
+        "_part", key,
+        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_before"),
+        F.lead("_first").over(by_key).alias("_next_first"),
+        *[F.max(f"_smx_{k}").over(before).alias(f"_cmx_{k}") for k in maxes])
+    out = tagged.join(carries, ["_part", key])
+    out = out.withColumn(count_name, F.col("_before") + F.row_number().over(within))
+    for k in maxes:
+        out = out.withColumn(k, F.greatest(F.col(f"_cmx_{k}"), F.max(f"_mx_{k}").over(upto)))
+    for k, c in leads.items():
+        # A struct is null only when there is no next row in the slice, even if the value is.
+        nxt = F.lead(F.struct(F.col(c).alias("v"))).over(within)
+        out = out.withColumn(k, F.when(nxt.isNull(), F.col(f"_next_first._l_{k}")).otherwise(nxt.getField("v")))
+    drop = ["_part", "_before", "_next_first", *[f"_mx_{k}" for k in maxes], *[f"_cmx_{k}" for k in maxes]]
+    return out.drop(*drop)

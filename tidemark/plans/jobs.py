@@ -13,11 +13,20 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.integers import is_strict_int32, strict_int32
 from tidemark.functions.json_text import clean_line, is_one_object, json_values
+from tidemark.operators import arrivals as AR
+from tidemark.operators import change_log as C
+from tidemark.operators import change_reports as CR
+from tidemark.operators import export as X
+from tidemark.operators import landed_reports as LR
+from tidemark.operators import legacy as G
+from tidemark.operators import lookups as L
+from tidemark.operators import quality as Q
 from tidemark.operators import validation as V
 from tidemark.plans import bulk_load as B
 from tidemark.session import materialize, run_folder
 from tidemark.sources import tables as T
 from tidemark.sources.landed import LINE_KEY, current_lines, distinct_lines
+from tidemark.sources.table_store import TableStore
 from tidemark.spec import CUSTOMER
 
 # ---------------------------------------------------------------------------------------
@@ -118,11 +127,6 @@ def import_jsonl_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Scans, exports and lookups
 # ---------------------------------------------------------------------------------------
 
-from tidemark.operators import export as X  # noqa: E402
-from tidemark.operators import legacy as G  # noqa: E402
-from tidemark.operators import lookups as L  # noqa: E402
-from tidemark.operators import quality as Q  # noqa: E402
-from tidemark.sources.table_store import TableStore  # noqa: E402
 
 
 def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,7 +260,6 @@ def reconcile_legacy_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Change requests: decoding, batch writes and the ordered replay
 # ---------------------------------------------------------------------------------------
 
-from tidemark.operators import change_log as C  # noqa: E402
 
 
 def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,7 +380,7 @@ def change_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every customer row under the change log, written as a history table."""
     work, _, resolved = _replay(spark, tables_dir, "customer-versions")
-    hist = C.versions(resolved, T.customers(spark, tables_dir))
+    hist = C.versions(resolved, T.customers(spark, tables_dir), f"{work}/scan")
     hist.write.parquet(f"{work}/history")
     return spark.read.parquet(f"{work}/history")
 
@@ -393,9 +396,6 @@ def table_change_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Arrival notices, landed-line reports, inserts and change-log reports
 # ---------------------------------------------------------------------------------------
 
-from tidemark.operators import arrivals as AR  # noqa: E402
-from tidemark.operators import change_reports as CR  # noqa: E402
-from tidemark.operators import landed_reports as LR  # noqa: E402
 
 
 def dedupe_arrival_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
