@@ -26,6 +26,7 @@ class TableStore:
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._failed: list[str] = []  # versions this instance wrote but could not publish
 
     # -- listing -------------------------------------------------------------------------
     def _names(self) -> list[str]:
@@ -70,12 +71,25 @@ class TableStore:
         out = df.sortWithinPartitions(*sort_within) if sort_within else df
         out.write.mode("errorifexists").parquet(path)
         if before_publish is not None:
-            before_publish(path)
+            try:
+                before_publish(path)
+            except BaseException:
+                self._failed.append(version)
+                raise
         marker = self._fs.create(self._Path(f"{self.root}/{_MARK}{version}"), False)
         marker.close()
         return version
 
-    def discard_unpublished(self, version: str) -> None:
-        """Remove the data folder of a version this process wrote but did not publish."""
-        if version not in self.published_versions():
-            self._fs.delete(self._Path(f"{self.root}/{version}"), True)
+    def discard_unpublished(self) -> list[str]:
+        """Remove the data folders this instance wrote but did not publish; returns their names.
+
+        Only versions written by this object in this run are removed, never another writer's.
+        """
+        removed = []
+        published = set(self.published_versions())
+        for version in self._failed:
+            if version not in published:
+                self._fs.delete(self._Path(f"{self.root}/{version}"), True)
+                removed.append(version)
+        self._failed = []
+        return removed
