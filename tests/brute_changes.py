@@ -88,58 +88,64 @@ def replay(requests, stored, seeds, history=None):
     seed_rows = sorted(seeds, key=lambda s: s["customer_id"])
     for r in distinct(requests):
         t.seq = r["seq"]
-        kind, reason = refusal(r)
-        if reason is not None:
-            out[r["seq"]] = ("refused", None, reason)
-            continue
-        if kind == "seed":
-            for s in seed_rows:
-                vals = (s["customer_name"], s["reg_email"], s["reg_mob"], s["reg_status"])
-                if s["customer_id"] in t:
-                    t[s["customer_id"]] = vals
-                else:
-                    held += 1
-                    t[held] = vals
-            out[r["seq"]] = ("seeded", None, None)
-            continue
-        if kind == "save":
-            _, _, cid, vals, _ = decode(r["body"])
-            if cid is not None and cid in t:
-                t[cid] = row_of(vals)
-                out[r["seq"]] = ("replaced", cid, None)
-            else:
-                held += 1
-                t[held] = row_of(vals)
-                out[r["seq"]] = ("inserted", held, None)
-            continue
-        pid = int(r["path_id"])
-        if kind == "put":
-            _, _, _, vals, _ = decode(r["body"])
-            if pid in t:
-                t[pid] = row_of(vals)
-                out[r["seq"]] = ("replaced", pid, None)
+        held = step(t, held, r, seed_rows, out)
+    return dict(t), out
+
+
+def step(t, held, r, seed_rows, out):
+    """Apply one request to table ``t``; returns the new largest id held."""
+    kind, reason = refusal(r)
+    if reason is not None:
+        out[r["seq"]] = ("refused", None, reason)
+        return held
+    if kind == "seed":
+        for s in seed_rows:
+            vals = (s["customer_name"], s["reg_email"], s["reg_mob"], s["reg_status"])
+            if s["customer_id"] in t:
+                t[s["customer_id"]] = vals
             else:
                 held += 1
-                t[held] = row_of(vals)
-                out[r["seq"]] = ("inserted", held, None)
-        elif kind == "patch":
-            if pid not in t:
-                out[r["seq"]] = ("no_op", pid, None)
-                continue
-            _, _, _, vals, present = decode(r["body"])
-            cur = list(t[pid])
-            for i, k in enumerate(VALUES):
-                if k in present:
-                    cur[i] = vals[k]
-            t[pid] = tuple(cur)
-            out[r["seq"]] = ("patched", pid, None)
+                t[held] = vals
+        out[r["seq"]] = ("seeded", None, None)
+        return held
+    if kind == "save":
+        _, _, cid, vals, _ = decode(r["body"])
+        if cid is not None and cid in t:
+            t[cid] = row_of(vals)
+            out[r["seq"]] = ("replaced", cid, None)
         else:
-            if pid in t:
-                del t[pid]
-                out[r["seq"]] = ("deleted", pid, None)
-            else:
-                out[r["seq"]] = ("no_op", pid, None)
-    return t, out
+            held += 1
+            t[held] = row_of(vals)
+            out[r["seq"]] = ("inserted", held, None)
+        return held
+    pid = int(r["path_id"])
+    if kind == "put":
+        _, _, _, vals, _ = decode(r["body"])
+        if pid in t:
+            t[pid] = row_of(vals)
+            out[r["seq"]] = ("replaced", pid, None)
+        else:
+            held += 1
+            t[held] = row_of(vals)
+            out[r["seq"]] = ("inserted", held, None)
+    elif kind == "patch":
+        if pid not in t:
+            out[r["seq"]] = ("no_op", pid, None)
+            return held
+        _, _, _, vals, present = decode(r["body"])
+        cur = list(t[pid])
+        for i, k in enumerate(VALUES):
+            if k in present:
+                cur[i] = vals[k]
+        t[pid] = tuple(cur)
+        out[r["seq"]] = ("patched", pid, None)
+    else:
+        if pid in t:
+            del t[pid]
+            out[r["seq"]] = ("deleted", pid, None)
+        else:
+            out[r["seq"]] = ("no_op", pid, None)
+    return held
 
 
 class _Tracked(dict):

@@ -21,11 +21,13 @@ from tidemark.operators import landed_reports as LR
 from tidemark.operators import legacy as G
 from tidemark.operators import lookups as L
 from tidemark.operators import quality as Q
+from tidemark.operators import timeline as TL
 from tidemark.operators import validation as V
+from tidemark.operators.ranking import global_positions
 from tidemark.plans import bulk_load as B
 from tidemark.session import materialize, run_folder
 from tidemark.sources import tables as T
-from tidemark.sources.landed import LINE_KEY, current_lines, distinct_lines
+from tidemark.sources.landed import LINE_KEY, current_lines, distinct_lines, is_skipped_name
 from tidemark.sources.table_store import TableStore
 from tidemark.spec import CUSTOMER
 
@@ -474,3 +476,71 @@ def reimport_is_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
     second = B.import_jsonl(spark, lines, first.table(), f"{work}/second",
                             loaded_files=spark.read.parquet(f"{work}/first/loaded_files"))
     return second.table()
+
+
+# ---------------------------------------------------------------------------------------
+# File loads and service writes together, in time order
+# ---------------------------------------------------------------------------------------
+
+ORDER_COLUMNS = ["_t", "_type", "_eid", "_seq", "_sub"]
+
+
+def _loading_notices(arrivals: DataFrame, lines: DataFrame, bucket: str = "inbound-customers") -> DataFrame:
+    """Notices that load a file: first delivery per notice, name not skipped, object with lines,
+    and the earliest such notice of each object version."""
+    notices = (arrivals.where(F.col("bucket") == bucket).groupBy("event_id")
+               .agg(F.min("name").alias("file_name"), F.min("generation").alias("generation"),
+                    F.min("delivered_at").alias("first_delivered_at")))
+    notices = notices.where(~is_skipped_name(F.col("file_name")))
+    objects = lines.select("file_name", "generation").distinct()
+    with_lines = notices.join(objects, ["file_name", "generation"], "left_semi")
+    first = with_lines.groupBy("file_name", "generation").agg(
+        F.min(F.struct("first_delivered_at", "event_id")).alias("_f"))
+    return first.select("file_name", "generation", F.col("_f.first_delivered_at").alias("first_delivered_at"),
+                        F.col("_f.event_id").alias("event_id"))
+
+
+def _load_ops(loading: DataFrame, lines: DataFrame, work: str) -> DataFrame:
+    """One operation per line of a loaded file; lines failing the per-line checks or repeating
+    an id within their file are refused whatever the table holds."""
+    file_lines = distinct_lines(lines.join(loading.select("file_name", "generation"),
+                                           ["file_name", "generation"], "left_semi")).join(
+        loading, ["file_name", "generation"])
+    checked = materialize(V.check_lines(file_lines), f"{work}/parsed")
+    good = checked.where(F.col("pre_reason").isNull())
+    per_file = good.groupBy("file_name", "generation", F.col("customer_id").cast("bigint").alias("_k")).agg(
+        F.count("*").alias("_copies"))
+    flagged = checked.join(per_file, (checked["file_name"] == per_file["file_name"])
+                           & (checked["generation"] == per_file["generation"])
+                           & (checked["customer_id"].cast("bigint") == per_file["_k"]), "left") \
+        .drop(per_file["file_name"]).drop(per_file["generation"])
+    reason = F.coalesce(F.col("pre_reason"), F.when(F.col("_copies") > 1, F.lit("duplicate_key")))
+    return flagged.select(
+        F.col("first_delivered_at").alias("_t"), F.lit(0).alias("_type"), F.col("event_id").alias("_eid"),
+        F.lit(0).cast("bigint").alias("_seq"), F.col("line_no").cast("bigint").alias("_sub"),
+        F.lit("load").alias("kind"), F.col("customer_id").cast("bigint").alias("x"), reason.alias("reason"),
+        *[F.col(c) for c in C.VALUES], *[F.lit(True).alias(f"set_{c}") for c in C.VALUES],
+        F.lit(None).cast("bigint").alias("seq"), "event_id", "file_name", "generation", "line_no")
+
+
+def loads_and_saves_in_time_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table after every loading notice and every change request, applied in time order."""
+    work = run_folder(spark, "loads-and-saves")
+    lines = T.landed_lines(spark, tables_dir)
+    loads = _load_ops(_loading_notices(T.file_arrivals(spark, tables_dir), lines), lines, work)
+    reqs = C.request_ops(T.change_requests(spark, tables_dir), T.seed_rows(spark, tables_dir)) \
+        .where(F.col("kind") != "seed")
+    reqs = reqs.select(
+        F.col("received_at").alias("_t"), F.lit(1).alias("_type"), F.lit("").alias("_eid"),
+        F.col("seq").alias("_seq"), F.col("sub").cast("bigint").alias("_sub"), "kind", "x", "reason",
+        *[F.col(c) for c in C.VALUES], *[F.col(f"set_{c}") for c in C.VALUES], "seq",
+        F.lit(None).cast("string").alias("event_id"), F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("bigint").alias("generation"), F.lit(None).cast("int").alias("line_no"))
+    ops = loads.unionByName(reqs)
+    ordered = global_positions(ops, [F.col(c) for c in ORDER_COLUMNS], f"{work}/order", name="_ord")
+    result = TL.apply_in_time_order(ordered.drop(*ORDER_COLUMNS), T.customers(spark, tables_dir), work)
+    refused = result.ops.where(F.col("outcome") == "refused")
+    refused.where(F.col("kind") == "load").select("event_id", "file_name", "generation", "line_no", "reason") \
+        .write.parquet(f"{work}/refused_lines")
+    refused.where(F.col("kind") != "load").select("seq", "kind", "reason").write.parquet(f"{work}/refused_requests")
+    return _publish(spark, result.table, work)
