@@ -23,6 +23,7 @@ def reasons_of(spark, values, stored_ids=()):
 
 
 def test_each_load_rule(spark):
+    # Made-up lines for the test, most of them deliberately malformed.
     long_name = "x" * 256
     values = [
         "",                                            # blank line
