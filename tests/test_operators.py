@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tidemark.operators import lookups as L
 from tidemark.operators import quality as Q
 from tidemark.operators import validation as V
 from tidemark.operators.ranking import global_positions, running_aggregates
@@ -121,3 +122,24 @@ def test_segmented_scan_with_a_hot_key(spark):
             m = v if m is None else max(m, v)
             nxt = items[i + 1][0] if i + 1 < len(items) else None
             assert got[(k, o)] == (i + 1, m, nxt)
+
+
+def test_sort_order_key_normalises_terms(spark):
+    cases = [
+        (None, ""),
+        ([], ""),
+        (["customerName"], "customer_name asc"),
+        (["customerName,DESC"], "customer_name desc"),
+        ([" regMob , desc "], "reg_mob desc"),
+        (["regStatus,sideways"], "reg_status asc"),
+        (["nickname,desc", "regEmail,desc"], "reg_email desc"),
+        (["customerName,desc", "regStatus", "customerName,asc"], "customer_name desc,reg_status asc"),
+        (["customerId,desc,extra"], "customer_id desc"),
+        (["CustomerName"], ""),
+    ]
+    df = spark.createDataFrame([(i, terms) for i, (terms, _) in enumerate(cases)], "i int, sort array<string>")
+    got = {r["i"]: r["k"] for r in df.select("i", L.sort_order_key(F.col("sort")).alias("k")).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(cases)}
+    assert L.parse_order_key("customer_name desc,reg_status asc") == (("customer_name", "desc"),
+                                                                       ("reg_status", "asc"))
+    assert L.parse_order_key("") == ()

@@ -164,19 +164,34 @@ def sort_columns(terms: list[tuple[str, str]], spec: TableSpec = CUSTOMER) -> li
     return out
 
 
-def parse_sort_terms(terms: list[str] | None, spec: TableSpec = CUSTOMER) -> tuple[tuple[str, str], ...]:
-    """Map 'jsonKey' / 'jsonKey,asc|desc' terms to (column, direction); unknown keys are dropped
-    and a column named twice keeps its first place."""
-    out, seen = [], set()
-    for term in terms or []:
-        parts = term.split(",")
-        col = spec.by_json_key(parts[0].strip())
-        if col is None or col.name in seen:
-            continue
-        direction = parts[1].strip().lower() if len(parts) > 1 else "asc"
-        seen.add(col.name)
-        out.append((col.name, "desc" if direction == "desc" else "asc"))
-    return tuple(out)
+def _strip(s: Column) -> Column:
+    return F.regexp_replace(s, r"^\s+|\s+$", "")
+
+
+def sort_order_key(sort: Column, spec: TableSpec = CUSTOMER) -> Column:
+    """A listing request's normalised sort order as one string, computed in Spark.
+
+    Terms are 'jsonKey' or 'jsonKey,asc|desc' (default asc); unknown keys are dropped and a
+    column named twice keeps its first place. The key lists 'column direction' pairs joined
+    by commas, e.g. ``customer_name desc,reg_status asc``; an empty key means table-key order.
+    """
+    by_json_key = F.create_map(*[F.lit(v) for c in spec.columns for v in (c.json_key, c.name)])
+
+    def term(t: Column) -> Column:
+        parts = F.split(t, ",")
+        desc = F.lower(_strip(F.get(parts, 1))) == "desc"
+        return F.struct(F.try_element_at(by_json_key, _strip(F.get(parts, 0))).alias("name"),
+                        F.when(desc, "desc").otherwise("asc").alias("dir"))
+
+    known = F.filter(F.transform(F.coalesce(sort, F.array().cast("array<string>")), term),
+                     lambda x: x["name"].isNotNull())
+    first = F.filter(known, lambda x, i: ~F.exists(F.slice(known, 1, i), lambda y: y["name"] == x["name"]))
+    return F.array_join(F.transform(first, lambda x: F.concat_ws(" ", x["name"], x["dir"])), ",")
+
+
+def parse_order_key(key: str) -> tuple[tuple[str, str], ...]:
+    """The (column, direction) terms of a key made by ``sort_order_key``."""
+    return tuple(tuple(t.split(" ")) for t in key.split(",") if t)
 
 
 def sort_rows(table: DataFrame, terms: list[tuple[str, str]], work_path: str) -> DataFrame:
@@ -191,26 +206,25 @@ TOP_K_LIMIT = 200_000
 def page_rows(listing: DataFrame, table: DataFrame, total: int, work: str) -> DataFrame:
     """Rows of every listing request's page, with ``pos`` the place within the page.
 
-    Requests are grouped by their normalised sort order (a small set). For each order only
-    the first ``E`` rows are ranked, ``E`` being the furthest row any of its requests can
-    reach; that is a distributed top-k when ``E`` is modest and an exact range-partitioned
+    Requests are grouped by their normalised sort order, computed in Spark (a bounded set,
+    see below). For each order only the first ``E`` rows are ranked, ``E`` being the
+    furthest row any of its requests can reach; that is a distributed top-k when ``E`` is modest and an exact range-partitioned
     ranking otherwise. Requests meet ranked rows through an equi-join on 1000-row blocks of
     positions, so no request is compared with rows outside its page.
     """
     spark = listing.sparkSession
-    params = page_parameters(listing).where("valid")
+    params = page_parameters(listing).where("valid").withColumn("_order_key", sort_order_key(F.col("sort")))
     end = F.least(F.lit(total), F.col("page").cast("bigint") * F.col("size") + F.col("size"))
-    # One row per distinct raw sort list: bounded by the number of distinct sort requests.
-    reach_by_sort = params.groupBy("sort").agg(F.max(end).alias("reach")).collect()
-    by_key: dict[tuple, list] = {}
-    for r in reach_by_sort:
-        by_key.setdefault(parse_sort_terms(r["sort"]), []).append((r["sort"], int(r["reach"] or 0)))
+    # One row per distinct normalised order, whatever the number of requests: an order is a
+    # sequence of distinct table columns with a direction each, so there are at most
+    # sum over k of P(5, k) * 2^k = 6331 of them for the five columns.
+    reach_by_order = params.groupBy("_order_key").agg(F.max(end).alias("reach")).collect()
     rows = CUSTOMER.select_in_order(table)
     mapping, ranked = [], None
-    for i, (terms, raws) in enumerate(sorted(by_key.items())):
-        mapping.extend((i, raw) for raw, _ in raws)
-        reach = max(r for _, r in raws)
-        order = sort_columns(list(terms))
+    for i, r in enumerate(sorted(reach_by_order, key=lambda r: r["_order_key"])):
+        mapping.append((i, r["_order_key"]))
+        reach = int(r["reach"] or 0)
+        order = sort_columns(list(parse_order_key(r["_order_key"])))
         if reach <= TOP_K_LIMIT:
             # Distributed top-k; at most TOP_K_LIMIT rows reach the numbering window.
             part = (rows.orderBy(*order).limit(reach)
@@ -222,8 +236,9 @@ def page_rows(listing: DataFrame, table: DataFrame, total: int, work: str) -> Da
     if ranked is None:
         return spark.createDataFrame([], "request_id bigint, pos int, customer_id bigint, customer_name string, "
                                          "reg_email string, reg_mob string, reg_status int")
-    order_map = spark.createDataFrame(mapping, "_order int, _sort array<string>")
-    req = (params.join(F.broadcast(order_map), params["sort"] == order_map["_sort"])
+    # At most one row per distinct order (see above), so broadcasting it is bounded.
+    order_map = spark.createDataFrame(mapping, "_order int, _order_key string")
+    req = (params.join(F.broadcast(order_map), "_order_key")
            .withColumn("_start", F.col("page").cast("bigint") * F.col("size"))
            .withColumn("_end", F.col("_start") + F.col("size"))
            .where(F.col("_start") < F.lit(total)))
