@@ -200,7 +200,9 @@ def sort_rows(table: DataFrame, terms: list[tuple[str, str]], work_path: str) ->
     return global_positions(rows, sort_columns(terms), work_path)
 
 
-TOP_K_LIMIT = 200_000
+# Most rows a top-k may merge in its final task: every scan partition sends its own top
+# ``reach`` rows there. Larger requests use the range-partitioned ranking instead.
+TOP_K_MERGE_ROWS = 5_000_000
 
 
 def page_rows(listing: DataFrame, table: DataFrame, total: int, work: str) -> DataFrame:
@@ -208,8 +210,9 @@ def page_rows(listing: DataFrame, table: DataFrame, total: int, work: str) -> Da
 
     Requests are grouped by their normalised sort order, computed in Spark (a bounded set,
     see below). For each order only the first ``E`` rows are ranked, ``E`` being the
-    furthest row any of its requests can reach; that is a distributed top-k when ``E`` is modest and an exact range-partitioned
-    ranking otherwise. Requests meet ranked rows through an equi-join on 1000-row blocks of
+    furthest row any of its requests can reach. That is a distributed top-k when the rows its
+    final task merges (``E`` from each scan partition) stay under ``TOP_K_MERGE_ROWS``, and
+    an exact range-partitioned ranking otherwise. Requests meet ranked rows through an equi-join on 1000-row blocks of
     positions, so no request is compared with rows outside its page.
     """
     spark = listing.sparkSession
@@ -220,13 +223,15 @@ def page_rows(listing: DataFrame, table: DataFrame, total: int, work: str) -> Da
     # sum over k of P(5, k) * 2^k = 6331 of them for the five columns.
     reach_by_order = params.groupBy("_order_key").agg(F.max(end).alias("reach")).collect()
     rows = CUSTOMER.select_in_order(table)
+    scan_parts = rows.rdd.getNumPartitions()
     mapping, ranked = [], None
     for i, r in enumerate(sorted(reach_by_order, key=lambda r: r["_order_key"])):
         mapping.append((i, r["_order_key"]))
         reach = int(r["reach"] or 0)
         order = sort_columns(list(parse_order_key(r["_order_key"])))
-        if reach <= TOP_K_LIMIT:
-            # Distributed top-k; at most TOP_K_LIMIT rows reach the numbering window.
+        if reach * scan_parts <= TOP_K_MERGE_ROWS:
+            # Distributed top-k: its final task merges at most TOP_K_MERGE_ROWS rows and
+            # numbers at most ``reach`` of them.
             part = (rows.orderBy(*order).limit(reach)
                     .withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("bigint")))
         else:
