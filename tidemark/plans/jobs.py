@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.integers import is_strict_int32, strict_int32
 from tidemark.functions.json_text import clean_line, is_one_object, json_values
 from tidemark.operators import arrivals as AR
+from tidemark.operators import as_of as AO
 from tidemark.operators import change_log as C
 from tidemark.operators import change_reports as CR
 from tidemark.operators import export as X
@@ -157,6 +158,14 @@ def find_by_mobile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.drop("requested_at")
 
 
+def lookup_as_of_request_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every id lookup answered against the table as it stood when the lookup arrived: the
+    initial table with the change requests received by then applied in seq order."""
+    work = run_folder(spark, "lookup-as-of")
+    ops = C.request_ops(T.change_requests(spark, tables_dir), T.seed_rows(spark, tables_dir))
+    return AO.lookup_as_of(T.lookup_requests(spark, tables_dir), ops, T.customers(spark, tables_dir), work)
+
+
 def ambiguous_mobiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phones held by more than one customer."""
     return L.ambiguous_mobiles(T.customers(spark, tables_dir))
