@@ -15,9 +15,10 @@ several tasks instead of one window over the whole id.
 
 Ids above the initial maximum: which request generated such an id at ``t`` depends on the
 number of inserts received by ``t`` with a lower seq, so every distinct arrival state that
-such a lookup asks about is replayed by the set-based replay. Ids above the initial
-maximum plus the number of whole-row writes can never have been generated and need no
-replay. Other ids never exist.
+such a lookup asks about is replayed by the set-based replay. A state is named by the
+number of requests received by then (the received sets only grow), so lookups between two
+arrivals share one replay, and an id above the initial maximum plus the whole-row writes
+received by then cannot exist yet and needs none. Other ids never exist.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.change_log import VALUES, replay
 from tidemark.operators.lookups import BY_ID_ROUTE, id_argument
-from tidemark.operators.ranking import segmented_scan
+from tidemark.operators.ranking import running_aggregates, segmented_scan
 from tidemark.session import materialize
 from tidemark.spec import CUSTOMER
 
@@ -75,15 +76,35 @@ def _initial_ids(lookups: DataFrame, live: DataFrame, t0: DataFrame, work: str)
     return scanned.where(F.col("request_id").isNotNull()).select(*_answer(found, values))
 
 
+def _arrival_states(lookups: DataFrame, live: DataFrame, work: str) -> DataFrame:
+    """Each lookup with ``_state`` (live requests received by its time, which names the set
+    of them, since the sets only grow) and ``_writes`` (whole-row writes among them)."""
+    ops = live.select(F.struct(F.col("received_at").alias("t"), F.lit(0).alias("ev"), F.col("_ord").alias("tie")).alias("_at"),
+                      F.lit(1).alias("_one"), F.col("kind").isin(*WHOLE_ROW_KINDS).cast("int").alias("_w"),
+                      F.lit(None).cast("bigint").alias("request_id"))
+    asked = lookups.select(F.struct(F.col("requested_at").alias("t"), F.lit(1).alias("ev"),
+                                    F.col("request_id").alias("tie")).alias("_at"),
+                           F.lit(0).alias("_one"), F.lit(0).alias("_w"), "request_id")
+    counted = running_aggregates(ops.unionByName(asked), ["_at"],
+                                 {"_state": ("sum", "_one"), "_writes": ("sum", "_w")}, f"{work}/states")
+    return lookups.join(counted.where(F.col("request_id").isNotNull()).select("request_id", "_state", "_writes"),
+                        "request_id")
+
+
 def _generated_ids(lookups: DataFrame, ops: DataFrame, table: DataFrame, work: str) -> DataFrame:
-    """Lookups of ids that some arrival state may have generated: one replay per such state."""
+    """Lookups of ids that their arrival state may have generated: one replay per such state.
+
+    ``lookups`` carry ``_state`` and ``_writes`` (see ``_arrival_states``) and ask only for
+    ids within reach of the writes received by then.
+    """
     spark = lookups.sparkSession
-    times = [r[0] for r in lookups.select("requested_at").distinct().orderBy("requested_at").toLocalIterator()]
+    # One row per distinct state asked about, with a moment inside it.
+    states = lookups.groupBy("_state").agg(F.max("requested_at").alias("_t")).orderBy("_state")
     parts = None
-    for i, t in enumerate(times):
-        state, _ = replay(ops.where(F.col("received_at") <= F.lit(t)), table, f"{work}/state-{i}")
+    for r in states.toLocalIterator():
+        state, _ = replay(ops.where(F.col("received_at") <= F.lit(r["_t"])), table, f"{work}/state-{r['_state']}")
         rows = state.select(F.col(KEY).cast("bigint").alias("x"), *VALUES).withColumn("_held", F.lit(True))
-        at_t = lookups.where(F.col("requested_at") == F.lit(t)).join(rows, "x", "left")
+        at_t = lookups.where(F.col("_state") == F.lit(r["_state"])).join(rows, "x", "left")
         found = F.col("_held").isNotNull()
         part = at_t.select(*_answer(found, {c: F.col(c) for c in VALUES}))
         parts = part if parts is None else parts.unionByName(part)
@@ -110,9 +131,16 @@ def lookup_as_of(requests: DataFrame, ops: DataFrame, table: DataFrame, work: st
 
     valid_ids = lookups.where("valid")
     initial = _initial_ids(valid_ids, live, t0, work)
-    reachable = valid_ids.where((F.col("x") > F.lit(max0)) & (F.col("x") <= F.lit(max0 + n_writes)))
-    generated = _generated_ids(reachable, ops, table, work)
+    high = valid_ids.where((F.col("x") > F.lit(max0)) & (F.col("x") <= F.lit(max0 + n_writes)))
+    if high.take(1):
+        high = materialize(_arrival_states(high, live, work), f"{work}/high")
+    else:
+        high = high.withColumn("_state", F.lit(None).cast("bigint")).withColumn("_writes", F.lit(None).cast("bigint"))
+    # An id above the initial maximum plus the writes received by then cannot exist yet.
+    within = F.col("x") <= F.lit(max0) + F.col("_writes")
+    generated = _generated_ids(high.where(within), ops, table, work)
     never = lookups.where(~F.col("valid") | (F.col("x") > F.lit(max0 + n_writes))
                           | ((F.col("x") <= F.lit(max0)) & F.col("x").isNotNull())).join(t0.select("x"), "x", "left_anti")
+    never = never.unionByName(high.where(~within).select(*never.columns))
     absent = never.select(*_answer(F.lit(False), {c: F.lit(None) for c in VALUES}))
     return initial.unionByName(generated).unionByName(absent)
