@@ -36,8 +36,6 @@ KEY = CUSTOMER.key
 WHOLE_ROW_KINDS = ("save", "put", "seed_row")
 OUT_SCHEMA = ("request_id bigint, valid boolean, found boolean, customer_id bigint, customer_name string, "
               "reg_email string, reg_mob string, reg_status int")
-
-
 VALUE_TYPES = {"customer_name": "string", "reg_email": "string", "reg_mob": "string", "reg_status": "int"}
 
 
