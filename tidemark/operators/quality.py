@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.integers import INT32_MAX, INT32_MIN
+from tidemark.operators.components import connected_components
 from tidemark.session import materialize
 from tidemark.spec import CUSTOMER, TableSpec
 
@@ -74,42 +75,20 @@ def email_key(email: Column) -> Column:
 def identity_groups(table: DataFrame, work: str) -> DataFrame:
     """Connected groups of customers linked by a shared phone key or e-mail key.
 
-    The customers and their keys form a bipartite graph. Labels start as each customer's own
-    id and are propagated by alternating minimum steps (key label = least label of its
-    customers, customer label = least label of its keys), each followed by a pointer jump
-    (a customer's label becomes its label's label), until no label changes. Each step
-    is two grouped minimums and two joins; a key shared by a huge number of customers is one
-    partially aggregated group, never a list of pairs. Each step's labels are written out to
-    cut the lineage, so the loop's cost does not grow with the number of steps.
+    Every key links its customers to the least of them, one row per customer and key however
+    many share it; the groups are the connected components of those links.
     """
-    key = CUSTOMER.key
-    ids = table.select(F.col(key).cast("bigint").alias("cid"))
-    edges = (table.select(F.col(key).cast("bigint").alias("cid"),
+    edges = (table.select(F.col(CUSTOMER.key).cast("bigint").alias("cid"),
                           F.array(F.concat(F.lit("p:"), phone_key(F.col("reg_mob"))),
                                   F.concat(F.lit("e:"), email_key(F.col("reg_email")))).alias("_k"))
              .select("cid", F.explode("_k").alias("k")).where(F.col("k").isNotNull()))
     edges = materialize(edges, f"{work}/edges")
-    labels = materialize(ids.select("cid", F.col("cid").alias("label")), f"{work}/labels-0")
-    step = 0
-    while True:
-        step += 1
-        key_label = (edges.join(labels, "cid").groupBy("k").agg(F.min("label").alias("klabel")))
-        proposed = (edges.join(key_label, "k").groupBy("cid").agg(F.min("klabel").alias("klabel")))
-        spread = (labels.join(proposed, "cid", "left")
-                  .select("cid", F.col("label").alias("_old"),
-                          F.least("label", F.coalesce("klabel", "label")).alias("label")))
-        spread = materialize(spread, f"{work}/spread-{step}")
-        # Pointer jumping: a customer takes the label of its label, so a long chain of
-        # linked customers settles in a number of steps that grows with the log of its length.
-        hop = spread.select(F.col("cid").alias("label"), F.col("label").alias("_hop"))
-        new = (spread.join(hop, "label", "left")
-               .select("cid", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"))
-        new = new.select("cid", "label", (F.col("label") < F.col("_old")).alias("_changed"))
-        new = materialize(new, f"{work}/labels-{step}")
-        if new.where("_changed").limit(1).count() == 0:
-            labels = new.drop("_changed")
-            break
-        labels = new.drop("_changed")
+    least = edges.groupBy("k").agg(F.min("cid").alias("first"), F.count("*").alias("n")).where("n > 1")
+    groups = connected_components(edges.join(least, "k").select("cid", "first"), f"{work}/groups")
+    labels = (table.select(F.col(CUSTOMER.key).cast("bigint").alias("cid"))
+              .join(groups.withColumnRenamed("node", "cid"), "cid", "left")
+              .select("cid", F.coalesce("component", "cid").alias("label")))
+    labels = materialize(labels, f"{work}/labels")
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     return (labels.join(sizes, "label")
             .select(F.col("cid").alias("customer_id"), F.col("label").alias("group_id"), "group_size"))

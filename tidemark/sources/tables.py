@@ -46,7 +46,3 @@ def legacy_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "column_spec")
-
-
-def column_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "column_spec")
