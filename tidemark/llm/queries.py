@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import chat_format, packing, quality, simhash, url_filter
+from tidemark.llm import chat_format, packing, quality, repeated_text, simhash, url_filter
 from tidemark.llm.batches import short_batches
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
@@ -65,3 +65,10 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.pack(read_table(spark, tables_dir, "documents"), default_tokenizer())
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is repeated elsewhere, and a digest of what is left."""
+    cut = repeated_text.remove_repeats(read_table(spark, tables_dir, "documents"), run_folder(spark, "repeats"))
+    return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))
