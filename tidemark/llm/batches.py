@@ -1,4 +1,4 @@
-"""Helpers for operators that work on Arrow batches of texts inside tasks."""
+"""Helpers shared by the operators on texts: short batches, and joins that leave most texts where they are."""
 
 from __future__ import annotations
 
@@ -30,3 +30,23 @@ def keep_rows(df: DataFrame, verdict: Column) -> DataFrame:
     short_batches(df)
     both = df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"), verdict.alias("keep"))
     return both.where("keep").select("row.*")
+
+
+#: Rows are first sieved by this many hash values, so that only those with a partner are shuffled.
+SIEVE = 1 << 20
+
+
+def sieved(rows: DataFrame, keyed: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:
+    """The rows whose keys may occur in ``keyed``, or with ``left_anti`` those whose keys have no such hash.
+
+    Every task gets the hash values of ``keyed``, a table of at most ``SIEVE`` small rows.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(SIEVE)).cast("int")
+    some = F.broadcast(keyed.select(bucket.alias("_bucket")).distinct())
+    return rows.withColumn("_bucket", bucket).join(some, "_bucket", how).drop("_bucket")
+
+
+def with_texts(rows: DataFrame, keyed: DataFrame, how: str = "inner") -> DataFrame:
+    """Join what is known of some documents, by ``id`` and ``sum``, to their texts; most others are not shuffled."""
+    some, k = sieved(rows, keyed, ["id", "sum"]), keyed.withColumnsRenamed({"id": "_id", "sum": "_sum"})
+    return some.join(k, F.col("id").eqNullSafe(F.col("_id")) & (F.col("sum") == F.col("_sum")), how)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import chat_format, packing, quality, repeated_text, simhash, url_filter, warc
+from tidemark.llm import (chat_format, decontaminate, html_text, line_dedup, packing, quality, repeated_text, simhash,
+                          url_filter, warc)
 from tidemark.llm.batches import short_batches
 from tidemark.session import materialize, run_folder
 from tidemark.sources.tables import read_table
@@ -90,3 +91,21 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return records.select(page("record_id").alias("page_id"), "payload_bytes", F.col("payload_sha1").alias("payload_digest"),
                           "record_type", page("refers_to").alias("refers_to"))
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = html_text.extract_text(read_table(spark, tables_dir, "pages"), run_folder(spark, "html"))
+    return texts.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")
+
+
+def remove_alike_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of every document that stay, and how many of them went."""
+    left = line_dedup.remove_lines(read_table(spark, tables_dir, "documents"), run_folder(spark, "lines"))
+    return left.select("row.doc_id", "n_lines", "n_removed", "text")
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, with the edits between the two."""
+    docs, items = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    return decontaminate.find_leaks(docs, items).toDF("doc_id", "item_id", "edits", "n_words")

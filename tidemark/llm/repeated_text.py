@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import text_rows
+from tidemark.llm.batches import sieved, text_rows, with_texts
 from tidemark.session import materialize
 
 WINDOW = 400
@@ -132,15 +132,6 @@ def cut_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["id", "n_bytes", "kept", "n_removed", "n_spans"])
 
 
-#: Documents are first sieved by this many hash values, so that only texts with work to do are shuffled.
-SIEVE = 1 << 20
-
-
-def sieve(keys: DataFrame) -> DataFrame:
-    """The hash values of some documents: a table of bounded size, to be sent to every task."""
-    return F.broadcast(keys.select(F.pmod(F.xxhash64("id", "sum"), F.lit(SIEVE)).alias("bucket")).distinct())
-
-
 def remove_repeats(docs: DataFrame, work: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(id, n_bytes, kept, n_removed, n_spans)``: each text without all bytes in a repeated window.
 
@@ -149,7 +140,6 @@ def remove_repeats(docs: DataFrame, work: str, key: str = "doc_id", text: str =
     are empty. Repeated rows are texts of their own, so they remove each other.
     """
     rows = text_rows(docs, key, text).select("id", F.xxhash64("text").alias("sum"), "text")
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("id", "sum"), F.lit(SIEVE)))
     types = f"id {rows.schema['id'].dataType.simpleString()}, sum long, first long"
     found = (rows.where(F.octet_length("text") >= WINDOW).select("id", "sum", "text")
              .mapInPandas(find_stretches, f"{types}, count long, core long, whole long"))
@@ -176,13 +166,7 @@ def remove_repeats(docs: DataFrame, work: str, key: str = "doc_id", text: str =
     out = f"id {rows.schema['id'].dataType.simpleString()}, n_bytes long, kept binary, n_removed long, n_spans long"
     cut = with_texts(rows, spans, "left").select(
         "id", "text", F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias("spans"))
-    whole = rows.join(sieve(spans), "bucket", "left_anti").select(
+    whole = sieved(rows, spans, ["id", "sum"], "left_anti").select(
         "id", F.octet_length("text").cast("long").alias("n_bytes"), F.encode("text", "UTF-8").alias("kept"),
         F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
     return whole.union(cut.mapInPandas(cut_texts, out))
-
-
-def with_texts(rows: DataFrame, keyed: DataFrame, how: str = "inner") -> DataFrame:
-    """Join what is known of some documents to their texts; most others are sieved out before the shuffle."""
-    some, k = rows.join(sieve(keyed), "bucket", "left_semi"), keyed.withColumnsRenamed({"id": "_id", "sum": "_sum"})
-    return some.join(k, F.col("id").eqNullSafe(F.col("_id")) & (F.col("sum") == F.col("_sum")), how)

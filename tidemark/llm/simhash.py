@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import text_rows
+from tidemark.llm.batches import sieved, text_rows
 from tidemark.operators.components import connected_components
 from tidemark.session import materialize
 
@@ -176,6 +176,23 @@ def near_duplicates(docs: DataFrame, work: str, key: str = "doc_id", text: str =
     return rows.join(roots.join(least, "root").select("fp", "component"), "fp").select("id", "fp", "component")
 
 
+def one_of_each(docs: DataFrame, work: str, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
+                distance: int = MAX_DISTANCE) -> DataFrame:
+    """The row with the least id of each component, with all its columns.
+
+    If that id is on several rows, one of them stays. Rows without an id are in no component and stay.
+    """
+    found = materialize(near_duplicates(docs, work, key, text, words, distance), f"{work}/found")
+    others = found.where("id <> component").select("id").distinct()
+    twice = found.where("id = component").groupBy("id").count().where("count > 1").select("id")
+    rows = docs.select(docs[key].alias("id"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+    some = materialize(others.withColumn("is_first", F.lit(False)).union(twice.withColumn("is_first", F.lit(True))), f"{work}/marked")
+    marked = sieved(rows, some, ["id"]).join(some, "id", "left")
+    return (sieved(rows, some, ["id"], "left_anti").select("row.*")
+            .union(marked.where("is_first IS NULL").select("row.*"))
+            .union(marked.where("is_first").dropDuplicates(["id"]).select("row.*")))
+
+
 def as_hex(fp: Column) -> Column:
     """A signed 64-bit integer as 16 lower-case hex digits."""
     return F.lower(F.lpad(F.hex(fp), 16, "0"))
