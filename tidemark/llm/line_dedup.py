@@ -27,9 +27,14 @@ from tidemark.session import materialize
 SIMILARITY = 0.8
 #: Characters (UTF-16 units) in a shingle. A shorter line is one shingle.
 SHINGLE = 8
-BANDS, BAND_MINIMA = 8, 3
+#: Minima in a signature. Each belongs to a range of hashes, named by their highest bits.
+MINIMA, RANGE_BITS = 16, 27
+#: Minima that make up each band. Any two bands share one minimum at most.
+BANDS = ((0, 1, 2), (3, 4, 5), (6, 7, 8), (9, 10, 11), (12, 13, 14), (0, 3, 15), (1, 6, 9), (4, 7, 12), (10, 13, 15), (5, 8, 14))
+#: Shingles of a line, on average, that can be a minimum. The others have larger hashes and are left out early.
+LOW = 96
 #: 64-bit words of the outline that rules out most pairs of a crowded bucket.
-OUTLINE = 16
+OUTLINE = 32
 LINE = ["h1", "h2"]
 
 
@@ -50,12 +55,15 @@ def shingle(units: Column, start: Column) -> Column:
 
 def signatures(lines: DataFrame) -> DataFrame:
     """``(h1, h2, times, bands)`` of every distinct line, with one hash for each band."""
-    places = lines.select(*LINE, F.encode("line", "UTF-16BE").alias("units")).select(*LINE, "units", F.explode(starts(F.col("units"))).alias("at"))
-    hashed = places.select(*LINE, "at", F.shiftrightunsigned(shingle(F.col("units"), F.col("at")), 33).alias("x"))
-    n = BANDS * BAND_MINIMA
-    minima = [F.min(F.col("x").bitwiseXOR(F.lit((k << 31) // n))).alias(f"m{k}") for k in range(n)]
-    found = hashed.groupBy(*LINE).agg(F.sum((F.col("at") == 1).cast("long")).alias("times"), *minima)
-    bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_MINIMA + k}" for k in range(BAND_MINIMA)]) for b in range(BANDS)]
+    units = lines.select(*LINE, F.encode("line", "UTF-16BE").alias("units"))
+    places = units.select(*LINE, "units", F.explode(starts(F.col("units"))).alias("at"))
+    hashed = places.select(*LINE, "at", F.length("units").alias("bytes"),
+                           F.shiftrightunsigned(shingle(F.col("units"), F.col("at")), 33).alias("x"))
+    in_range = F.col("x").bitwiseAND(F.lit((1 << RANGE_BITS) - 1))
+    low = hashed.where((F.col("at") == 1) | (in_range * F.col("bytes") < 2 * LOW << RANGE_BITS))
+    minima = [F.min(F.col("x").bitwiseXOR(F.lit(k << RANGE_BITS))).alias(f"m{k}") for k in range(MINIMA)]
+    found = low.groupBy(*LINE).agg(F.sum((F.col("at") == 1).cast("long")).alias("times"), *minima)
+    bands = [F.xxhash64(F.lit(b), *[f"m{k}" for k in band]) for b, band in enumerate(BANDS)]
     return found.select(*LINE, "times", F.array(*bands).alias("bands"))
 
 
@@ -91,27 +99,25 @@ def may_be_alike(least: float) -> Column:
 
 
 def links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The candidate pairs ``(a, b)`` of line numbers that are alike."""
+    """The candidate pairs of lines ``a`` and ``b`` that are alike."""
     both = pairs.distinct().join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    return both.where(similarity(F.col("line_a"), F.col("line_b")) >= least).select("a", "b")
+    return both.where(similarity(F.col("line_a"), F.col("line_b")) >= least).drop("line_a", "line_b")
 
 
-def groups(known: DataFrame, lines: DataFrame, least: float, work: str) -> DataFrame:
-    """``(node, component)`` of all distinct lines that are like another one."""
+def candidates(known: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``(a, b)`` of each line with the first one of a bucket, and ``(band, node)`` of larger buckets without that."""
     bands = known.select("node", F.explode("bands").alias("band"))
     buckets = materialize(bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n"))
                           .where("n > 1"), f"{work}/buckets")
     large = buckets.where("n > 2").select("band", "first")
     members = materialize(sieved(bands, large, ["band"]).join(large, "band").where("node <> first"), f"{work}/members")
     pairs = buckets.where("n = 2").selectExpr("last AS a", "first AS b").union(members.selectExpr("node AS a", "first AS b"))
-    some = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = materialize(known.select("node", *LINE).join(some, "node"), f"{work}/wanted")
-    texts = (sieved(lines.select(*LINE, "line"), wanted, LINE).join(wanted, LINE)
-             .groupBy("node").agg(F.min("line").alias("line")))
-    texts = materialize(texts, f"{work}/texts")
-    alike = materialize(links(pairs, texts, least), f"{work}/links")
-    found = connected_components(alike, f"{work}/first")
+    return materialize(pairs.distinct(), f"{work}/pairs"), members.drop("first")
+
 
+def groups(pairs: DataFrame, members: DataFrame, texts: DataFrame, least: float, work: str) -> DataFrame:
+    """``(node, component)`` of all distinct lines that are like another one."""
+    found = connected_components(links(pairs, texts, least), f"{work}/first")
     rest = members.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     sizes = rest.groupBy("band", "component").agg(F.count("*").alias("n"))
     main = (sizes.groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"))
@@ -123,8 +129,11 @@ def groups(known: DataFrame, lines: DataFrame, least: float, work: str) -> DataF
     strays = rest.where("component <> main").select("band", F.col("component").alias("other"), F.col("x").alias("y"))
     apart = strays.join(rest, (strays.band == rest.band) & (F.col("other") != F.col("component"))
                         & ((F.col("component") == F.col("main")) | (F.col("x.node") < F.col("y.node"))) & may_be_alike(least))
-    more = materialize(links(apart.selectExpr("x.node AS a", "y.node AS b"), texts, least), f"{work}/more")
-    return connected_components(alike.union(more), f"{work}/all")
+    more = links(apart.selectExpr("x.node AS a", "y.node AS b", "component", "other"), texts, least)
+    joined = connected_components(more.select("component", "other"), f"{work}/second").toDF("node", "whole")
+    return (found.join(joined.toDF("component", "whole"), "component", "left")
+            .select("node", F.coalesce("whole", "component").alias("component"))
+            .union(joined.join(found, "node", "left_anti")))
 
 
 def remove_lines(docs: DataFrame, work: str, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -139,11 +148,16 @@ def remove_lines(docs: DataFrame, work: str, key: str = "doc_id", text: str = "t
     lines = split_lines(rows)
     rarity = F.lit(63).cast("long") - F.floor(F.log2("times"))
     known = materialize(signatures(lines).withColumn("node", F.shiftleft(rarity, 57) + F.monotonically_increasing_id()), f"{work}/lines")
-    alike = known.join(groups(known, lines, least, work), "node", "left").where("times > 1 OR component IS NOT NULL")
-    alike = materialize(alike.select(*LINE, F.coalesce("component", "node").alias("component")), f"{work}/alike")
-
-    place = F.struct("id", "sum", "place")
-    seen = materialize(sieved(lines.drop("line"), alike, LINE).join(alike, LINE).select("component", place.alias("at")), f"{work}/seen")
+    pairs, members = candidates(known, work)
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("compared", F.lit(True))
+    some = known.select("node", "times", *LINE).join(compared, "node", "left").where("times > 1 OR compared")
+    some = materialize(some.drop("times"), f"{work}/some")
+    seen = sieved(lines, some, LINE).join(some, LINE)
+    seen = materialize(seen.select("node", F.struct("id", "sum", "place").alias("at"), F.when(F.col("compared"), F.col("line")).alias("line")),
+                       f"{work}/seen")
+    texts = materialize(seen.where("line IS NOT NULL").groupBy("node").agg(F.min("line").alias("line")), f"{work}/texts")
+    seen = seen.drop("line").join(groups(pairs, members, texts, least, work), "node", "left")
+    seen = materialize(seen.select(F.coalesce("component", "node").alias("component"), "at"), f"{work}/occurrences")
     stay = seen.groupBy("component").agg(F.min("at").alias("stays"))
     gone = seen.join(stay, "component").where("at <> stays OR (at.id IS NULL) <> (stays.id IS NULL)")
     gone = materialize(gone.groupBy("at.id", "at.sum").agg(F.collect_set("at.place").alias("gone")), f"{work}/gone")
