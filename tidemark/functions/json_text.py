@@ -2,17 +2,19 @@
 
 A landed line is accepted as a record only when it is exactly one JSON object: Spark's
 JSON reader alone ignores text after the first object and tolerates single quotes, so
-``is_one_object`` combines three checks that all run inside whole-stage code generation:
+``is_one_object`` combines these checks, all built-in functions:
 
 * the first non-blank character is ``{``;
-* wrapping the line as ``[line,0]`` yields a two-element JSON array, which rejects glued
-  or truncated objects and trailing text;
+* wrapping the line as ``[line,0]`` yields a two-element JSON array, and wrapping it as the
+  only value of an object yields one key, which together reject glued or truncated objects
+  and trailing text, also text that closes one of the two wrappers;
 * a strict ``from_json`` (no single quotes, no NaN, no leading zeros, no control
   characters) leaves the corrupt-record column empty.
 
 Field values come back as text: a JSON string as its decoded text, any other value as
 its compact JSON text; JSON null and absent keys give null; a repeated key keeps its
-last value.
+last value. Numbers stay as written (``1.10``, ``1E5``, ``-0``), also inside nested values: the
+reader would write them anew, so they are handed to it as marked strings.
 """
 
 from __future__ import annotations
@@ -40,6 +42,23 @@ STRICT_JSON_OPTIONS = {
 }
 
 
+#: Stands before a number that is handed to the JSON reader as a string (private-use characters).
+MARK = "\ue000\ue001"
+#: From the end of the last number: anything but numbers, strings as a whole, then a number.
+NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def mark_numbers(text: Column) -> Column:
+    """The JSON text with its numbers as marked strings. A text that holds the mark itself is left alone."""
+    return F.when(text.contains(MARK), text).otherwise(F.regexp_replace(text, NEXT_NUMBER, f'$1"{MARK}$2"'))
+
+
+def unmark(text: Column, value: Column) -> Column:
+    """A value read from the marked ``text``, with its numbers as written."""
+    plain = F.regexp_replace(value, f'"{MARK}([^"]*+)"|^{MARK}', "$1")
+    return F.when(text.contains(MARK) | ~value.contains(MARK), value).otherwise(plain)
+
+
 def drop_trailing_cr(value: Column) -> Column:
     """The line without one trailing carriage return."""
     return F.regexp_replace(value, "\r\\z", "")
@@ -59,13 +78,15 @@ def is_one_object(text: Column) -> Column:
     """True when ``text`` (already cleaned) is exactly one JSON object, surrounding blanks allowed."""
     starts = text.rlike(r"^[ \t\n\r]*\{")
     one_item = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    one_value = F.size(F.json_object_keys(F.concat(F.lit('{"w":'), text, F.lit("}")))) == 1
     strict_ok = _strict_struct(text, ["_"]).getField(_CORRUPT).isNull()
-    return F.coalesce(starts & one_item & strict_ok, F.lit(False))
+    return F.coalesce(starts & one_item & one_value & strict_ok, F.lit(False))
 
 
 def object_fields(text: Column, keys: Sequence[str]) -> Column:
     """Struct of the values of ``keys`` as text (case-sensitive key names, last repeat wins)."""
-    return _strict_struct(text, keys)
+    read = _strict_struct(mark_numbers(text), keys)
+    return F.struct(*[unmark(text, read.getField(k)).alias(k) for k in keys])
 
 
 def object_keys(text: Column) -> Column:
@@ -96,12 +117,12 @@ def json_values(value: Column) -> tuple[Column, Column]:
     ``tidemark.session.configure``), so a repeated key keeps its last value.
     """
     text = clean_line(value)
-    m = F.map_from_entries(F.map_entries(F.from_json(text, "map<string,string>", STRICT_JSON_OPTIONS)))
+    m = F.map_from_entries(F.map_entries(F.from_json(mark_numbers(text), "map<string,string>", STRICT_JSON_OPTIONS)))
     # Keys are distinct after de-duplication; Spark orders strings by UTF-8 bytes, which is
     # Unicode code point order.
     entries = F.array_sort(F.map_entries(m))
     keys = F.transform(entries, lambda e: e["key"])
-    vals = F.transform(entries, lambda e: e["value"])
+    vals = F.transform(entries, lambda e: unmark(text, e["value"]))
     return keys, vals
 
 
