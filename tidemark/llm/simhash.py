@@ -125,8 +125,8 @@ def keeping(mask: int, cleared: int) -> list[int]:
 
 def masked(fps: DataFrame, masks: list[int]) -> DataFrame:
     """``(fp, mask, bucket)``: each fingerprint once for every mask, with the bits under it."""
-    under = [F.struct(F.lit(m).alias("mask"), F.col("fp").bitwiseAND(F.lit(m)).alias("bucket")) for m in masks]
-    return fps.select("fp", F.explode(F.array(*under)).alias("x")).select("fp", "x.*")
+    every = F.split(F.lit(" ".join(map(str, masks))), " ").cast("array<bigint>")
+    return fps.select("fp", F.explode(every).alias("mask")).withColumn("bucket", F.col("fp").bitwiseAND(F.col("mask")))
 
 
 def links_within(fps: DataFrame, distance: int, work: str) -> DataFrame:
