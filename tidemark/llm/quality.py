@@ -1,8 +1,9 @@
 """Quality rules: base checks of a text, and a hashed n-gram likelihood ratio against the corpus.
 
 A document is scored by how much likelier its byte trigrams are under the texts of a trusted
-target than under the raw corpus. Both are multinomials over hashed buckets with one added
-count each. The sum of the log ratios is divided by the number of trigrams, so long and short
+target than under the raw corpus. Both are multinomials over hashed buckets. The raw one has one
+added count a bucket, and the target has ``PRIOR`` added counts spread like the raw corpus, so
+trigrams that a small target lacks by chance weigh little. The sum of the log ratios is divided by the number of trigrams, so long and short
 texts compare, and every document is kept or rejected by the same fixed threshold.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import text_rows
 
 BUCKETS = 1 << 16
+PRIOR = 10_000
 #: Least mean log ratio a trigram (in nats) of a kept document.
 THRESHOLD = -0.5
 #: Trusted documents used for the target, at most; those with the least hash of their id.
@@ -70,8 +72,8 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", tex
     totals[:, counts[:, 0]] = counts[:, 1:].T
     if not totals[0].any():
         return np.zeros(BUCKETS)
-    share = (totals + 1) / (totals.sum(axis=1, keepdims=True) + BUCKETS)
-    return np.log(share[0]) - np.log(share[1])
+    raw = (totals[1] + 1) / (totals[1].sum() + BUCKETS)
+    return np.log((totals[0] + PRIOR * raw) / (totals[0].sum() + PRIOR)) - np.log(raw)
 
 
 def repeated_words(words: list[bytes]) -> int:
