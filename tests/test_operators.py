@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tidemark.operators import change_log
 from tidemark.operators import lookups as L
 from tidemark.operators import quality as Q
 from tidemark.operators import validation as V
@@ -143,3 +144,12 @@ def test_sort_order_key_normalises_terms(spark):
     assert L.parse_order_key("customer_name desc,reg_status asc") == (("customer_name", "desc"),
                                                                        ("reg_status", "asc"))
     assert L.parse_order_key("") == ()
+
+
+def test_seeding_more_rows_than_a_handful(spark, tmp_path):
+    schema = "customer_id bigint, customer_name string, reg_email string, reg_mob string, reg_status int"
+    stored = spark.createDataFrame([(2, "old", None, None, 0), (50, "other", None, None, 1)], schema)
+    seeds = spark.createDataFrame([(i, f"seed {i}", None, None, 0) for i in range(1, 10)], schema)
+    table, _ = change_log.replay(change_log.seed_ops(seeds), stored, str(tmp_path))
+    made = {r.customer_id: r.customer_name for r in table.collect()}
+    assert made == {2: "seed 2", 50: "other", **{51 + k: f"seed {i}" for k, i in enumerate([1, *range(3, 10)])}}

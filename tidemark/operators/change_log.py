@@ -46,7 +46,6 @@ SAVE_ROUTE = "/insert"
 ITEM_ROUTE = "/customerDetailses/{id}"
 SEED_ROUTE = "/postCD"
 FULL_KINDS = ("save", "put", "seed")
-SUB_SLOTS = 8  # sub-positions per seq: 0 for the request, 1..4 for the seed rows
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -158,35 +157,23 @@ def request_ops(requests: DataFrame, seeds: DataFrame | None = None, refuse_bad_
     )
     if seeds is not None:
         seed_reqs = ops.where(F.col("kind") == "seed").select("seq", "method", "route", "received_at")
-        each = F.explode(seed_structs(seeds)).alias("_s")
-        seed_ops = seed_reqs.select("*", each).select(
-            "seq", F.col("_s.sub").alias("sub"), "method", "route", "received_at",
-            F.lit("seed_row").alias("kind"), F.col("_s.x").alias("x"), F.lit(None).cast("string").alias("reason"),
-            *[F.col(f"_s.{c}").alias(c) for c in VALUES], *[F.lit(True).alias(f"set_{c}") for c in VALUES])
-        ops = ops.unionByName(seed_ops)
-    return ops.withColumn("_ord", F.col("seq") * SUB_SLOTS + F.col("sub"))
+        saved, slots = seed_saves(seeds)
+        ops = ops.withColumn("sub", F.col("sub").cast("bigint")).unionByName(seed_reqs.join(saved, "route"))
+        return ops.withColumn("_ord", F.col("seq") * slots + F.col("sub"))
+    return ops.withColumn("_ord", F.col("seq"))
 
 
-MAX_SEED_ROWS = SUB_SLOTS - 1
+def seed_saves(seeds: DataFrame) -> tuple[DataFrame, int]:
+    """What a seeding request saves, one row per seed row, and the number of places it takes.
 
-
-def seed_structs(seeds: DataFrame) -> Column:
-    """The seed rows as a literal array of structs (x, sub, values), in ascending seed id order.
-
-    The seed table is a fixed list of a few rows that every seeding request saves; it is
-    read once, with its size checked, and written into the plan as constants.
+    ``sub`` orders the seed rows by id within their request, after the request itself at 0.
     """
-    rows = seeds.select(F.col(KEY).cast("bigint").alias("x"), *VALUES).limit(MAX_SEED_ROWS + 1).collect()
-    if len(rows) > MAX_SEED_ROWS:
-        raise ValueError(f"the seed table holds more than {MAX_SEED_ROWS} rows")
-    rows = sorted(rows, key=lambda r: r["x"])
-    types = {"x": "bigint", "customer_name": "string", "reg_email": "string", "reg_mob": "string",
-             "reg_status": "int"}
-    structs = [F.struct(F.lit(r["x"]).cast("bigint").alias("x"), F.lit(i).cast("int").alias("sub"),
-                        *[F.lit(r[c]).cast(types[c]).alias(c) for c in VALUES])
-               for i, r in enumerate(rows, start=1)]
-    empty = "array<struct<x:bigint,sub:int,customer_name:string,reg_email:string,reg_mob:string,reg_status:int>>"
-    return F.array(*structs) if structs else F.lit(None).cast(empty)
+    least, most = seeds.agg(F.min(KEY).cast("bigint"), F.max(KEY).cast("bigint")).first()
+    saved = seeds.select(
+        F.lit(SEED_ROUTE).alias("route"), (F.col(KEY).cast("bigint") - F.lit(least) + 1).alias("sub"),
+        F.lit("seed_row").alias("kind"), F.col(KEY).cast("bigint").alias("x"), F.lit(None).cast("string").alias("reason"),
+        *VALUES, *[F.lit(True).alias(f"set_{c}") for c in VALUES])
+    return saved, 1 if least is None else most - least + 2
 
 
 # ---------------------------------------------------------------------------------------
@@ -341,13 +328,11 @@ def versions(resolved: Resolved, table: DataFrame, work_path: str) -> DataFrame:
 
 def seed_ops(seeds: DataFrame, seq: int = 0) -> DataFrame:
     """The seed rows as save operations of one seeding request, in ascending seed id order."""
-    one = seeds.sparkSession.range(1).select(F.explode(seed_structs(seeds)).alias("_s"))
-    return one.select(
-        F.lit(seq).cast("bigint").alias("seq"), F.col("_s.sub").alias("sub"), F.lit("POST").alias("method"),
-        F.lit(SEED_ROUTE).alias("route"), F.lit(None).cast("timestamp").alias("received_at"),
-        F.lit("seed_row").alias("kind"), F.col("_s.x").alias("x"), F.lit(None).cast("string").alias("reason"),
-        *[F.col(f"_s.{c}").alias(c) for c in VALUES], *[F.lit(True).alias(f"set_{c}") for c in VALUES],
-        (F.lit(seq) * SUB_SLOTS + F.col("_s.sub")).cast("bigint").alias("_ord"))
+    saved, slots = seed_saves(seeds)
+    return saved.select(
+        F.lit(seq).cast("bigint").alias("seq"), "sub", F.lit("POST").alias("method"), "route",
+        F.lit(None).cast("timestamp").alias("received_at"), "kind", "x", "reason", *VALUES, *[f"set_{c}" for c in VALUES],
+        (F.lit(seq * slots) + F.col("sub")).cast("bigint").alias("_ord"))
 
 
 # ---------------------------------------------------------------------------------------

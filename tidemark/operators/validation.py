@@ -65,7 +65,9 @@ def key_flags(candidates: DataFrame, stored: DataFrame, key: str = "customer_id"
     repeated on a third of all lines still costs one row per task before the shuffle.
     """
     counts = candidates.groupBy(F.col(key).cast("bigint").alias(key)).agg(F.count("*").alias("copies"))
-    stored_keys = stored.select(F.col(key).cast("bigint").alias(key)).distinct().withColumn("stored", F.lit(True))
+    # The stored keys are cut down to the candidates first, so a small load leaves the stored table in place.
+    stored_keys = stored.select(F.col(key).cast("bigint").alias(key)).join(counts.select(key), key, "left_semi")
+    stored_keys = stored_keys.distinct().withColumn("stored", F.lit(True))
     return (counts.join(stored_keys, key, "left")
             .select(key, "copies", F.coalesce("stored", F.lit(False)).alias("stored")))
 
