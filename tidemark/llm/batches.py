@@ -21,8 +21,8 @@ def text_of(df: DataFrame, text: str) -> Column:
     return F.coalesce(df[text], F.lit(""))
 
 
-def short_batches(df: DataFrame) -> None:
-    configure(df.sparkSession).conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+def short_batches(df: DataFrame, rows: int = BATCH_ROWS) -> None:
+    configure(df.sparkSession).conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
 def keep_rows(df: DataFrame, verdict: Column) -> DataFrame:

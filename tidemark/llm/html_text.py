@@ -30,6 +30,9 @@ from tidemark.session import materialize
 #: Tokens in a string that counts as repeated.
 RUN = 5
 
+#: Pages handed to a task's Python process at once.
+BATCH_PAGES = 100
+
 #: Elements that show no text of the page.
 HIDDEN = "script|style|title|noscript|template|textarea|select|iframe|object|svg|math"
 #: Elements that hold other blocks, so that their ends are looked for.
@@ -147,7 +150,7 @@ def extract_text(pages: DataFrame, work: str, key: str = "page_id", url: str = "
     A null page is empty and has an empty text. A null address counts as one host. Rows that repeat both key
     and page are one page to the search for repeats, and each of them is returned.
     """
-    short_batches(pages)
+    short_batches(pages, BATCH_PAGES)
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("text"))
     rows = rows.withColumn("sum", F.xxhash64("text"))
     kind = rows.schema["id"].dataType.simpleString()

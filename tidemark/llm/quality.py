@@ -3,8 +3,9 @@
 A document is scored by how much likelier its byte trigrams are under the texts of a trusted
 target than under the raw corpus. Both are multinomials over hashed buckets. The raw one has one
 added count a bucket, and the target has ``PRIOR`` added counts spread like the raw corpus, so
-trigrams that a small target lacks by chance weigh little. The sum of the log ratios is divided by the number of trigrams, so long and short
-texts compare, and every document is kept or rejected by the same fixed threshold.
+trigrams that a small target lacks by chance weigh little. The sum of the log ratios is divided by
+the number of trigrams, so long and short texts compare, and every document is kept or rejected by
+the same fixed threshold.
 """
 
 from __future__ import annotations
