@@ -164,7 +164,8 @@ def extract_text(pages: DataFrame, work: str, key: str = "page_id", url: str = "
     def extract(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([main_text(t, [] if r is None else r) for t, r in zip(texts, repeated)], columns=["text", "n_repeated"])
 
+    # The repeats grow with the pages, so the join is the same sort-merge join at every size.
     none = F.lit(None).cast("array<int>").alias("at")
     with_repeats = sieved(rows, covered, ["id", "sum"], "left_anti").select("id", "url", "text", none)
-    with_repeats = with_repeats.union(with_texts(rows, covered, "left").select("id", "url", "text", "at"))
+    with_repeats = with_repeats.union(with_texts(rows, covered.hint("merge"), "left").select("id", "url", "text", "at"))
     return with_repeats.select("id", "url", extract("text", "at").alias("x")).select("id", "url", "x.*")
