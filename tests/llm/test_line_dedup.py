@@ -50,6 +50,14 @@ def test_alike_lines_of_a_corpus(spark, tmp_path, rng):
     assert sum(got[i] != wanted[i] for i in wanted) <= 1
 
 
+def test_long_repetitive_lines(spark, tmp_path, rng):
+    units = ["".join(rng.choice(list("abcdefghijklmnop "), 93)) for _ in range(8)]
+    docs = [(k, "\n".join([u * 260, "-" + u * 260, u * 3])) for k, u in enumerate(units)]
+    df = spark.createDataFrame(docs, "doc_id bigint, text string")
+    got = {r.row.doc_id: r.text for r in remove_lines(df, str(tmp_path)).collect()}
+    assert got == {k: u * 260 for k, u in enumerate(units)} == brute(docs)
+
+
 def test_odd_rows(spark, tmp_path):
     rows = [(None, "a line\nanother"), (1, None), (1, "a line"), (2, "a line"), (2, "a line"), (3, "\n\n")]
     df = spark.createDataFrame(rows, "doc_id bigint, text string")
