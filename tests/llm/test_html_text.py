@@ -33,5 +33,15 @@ def test_repeats_of_a_host_go_and_articles_stay(spark, tmp_path):
         (6, ""), (7, ""), (8, ("long " * 100_000).strip()), (8, ("long " * 100_000).strip())]
 
 
+def test_sentences_that_start_alike_stay(spark, tmp_path):
+    menu = "<ul><li>Home<li>News<li>Sport<li>Weather<li>Contact us</ul>"
+    terms = " ".join(f"term{i}" for i in range(60))
+    lives = ["He was born in London in 1970.", "He was born in London and went to sea.", "He was born in London"]
+    own = ["Later he built bridges in the north", "Nobody saw the ship again after that", "Little else is known of the man"]
+    rows = [(k, f"http://a.org/{k}", f"{menu}<h2>Life</h2><p>{life}<p>{more}<p>{terms} read{k}<p>All rights are with us<p>Imprint", "")
+            for k, (life, more) in enumerate(zip(lives, own))]
+    assert texts(spark, tmp_path, rows) == [(k, f"Life\n{life}\n{more}") for k, (life, more) in enumerate(zip(lives, own))]
+
+
 def test_no_pages(spark, tmp_path):
     assert texts(spark, tmp_path, []) == []

@@ -1,9 +1,9 @@
 """Main text of web pages: what a host repeats on many pages goes, and what is unique to a page stays.
 
-Every page becomes a stream of tokens, cut into blocks. The streams of a host are read as one text
-with a suffix array limited to ``RUN`` tokens: suffixes are grouped by their first ``RUN`` tokens, and a
-group with suffixes of two distinct pages is a repeated string. Blocks mostly covered by
-such strings are boilerplate.
+Every page is cut into blocks of tokens. The long blocks of a host are read as one text with a suffix array
+limited to ``RUN`` tokens: suffixes are grouped by their first ``RUN`` tokens, and a group with suffixes of two
+distinct pages is a repeated string. Blocks mostly covered by such strings are boilerplate. Sentences of
+different texts often share some words, so a shorter block is boilerplate only if another page has all of it.
 
 Markup settles what repeats can't. An ``article`` or ``main`` element is kept even if another page has the
 same text, since copies of an article are not boilerplate. Menus, adverts, comments and the like are
@@ -27,8 +27,10 @@ from tidemark.llm.batches import short_batches, sieved, with_texts
 from tidemark.llm.url_filter import host_of
 from tidemark.session import materialize
 
-#: Tokens in a string that counts as repeated.
-RUN = 5
+#: Tokens in a string that counts as repeated within a block. Shorter blocks are compared as a whole.
+RUN = 30
+#: Blocks of fewer tokens, such as headings and the items of a menu, are compared together with their neighbours.
+LEAST = 5
 
 #: Pages handed to a task's Python process at once.
 BATCH_PAGES = 100
@@ -38,6 +40,7 @@ HIDDEN = "script|style|title|noscript|template|textarea|select|iframe|object|svg
 #: Elements that hold other blocks, so that their ends are looked for.
 CONTAINERS = frozenset("article main nav header footer aside form div section ul ol dl table menu dialog button figure details".split())
 FURNITURE = frozenset("nav footer aside form menu dialog button".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that stay within their block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -55,6 +58,7 @@ class Block(NamedTuple):
     text: str
     main: bool
     furniture: bool
+    heading: bool = False
 
 
 def is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
@@ -72,7 +76,7 @@ def blocks(html: str) -> list[Block]:
     out: list[Block] = []
     held: list[str] = []
     stack: list[tuple[str, bool, bool]] = []
-    main = furniture = False
+    main = furniture = heading = False
     for hidden, end, tag, attributes, text in PARTS.findall(html):
         if text:
             held.append(text)
@@ -83,8 +87,9 @@ def blocks(html: str) -> list[Block]:
                 held.append(" ")
             continue
         if words := unescape("".join(held)).split():
-            out.append(Block(" ".join(words), main, furniture))
+            out.append(Block(" ".join(words), main, furniture, heading))
         held = []
+        heading = tag in HEADINGS and not end
         if tag not in CONTAINERS:
             continue
         if not end:
@@ -97,47 +102,67 @@ def blocks(html: str) -> list[Block]:
                 if was == tag:
                     break
     if words := unescape("".join(held)).split():
-        out.append(Block(" ".join(words), main, furniture))
+        out.append(Block(" ".join(words), main, furniture, heading))
     return out
 
 
-def stream(found: list[Block]) -> tuple[list[bytes], list[int]]:
-    """The tokens of all blocks that an article element doesn't settle, and each one's block."""
-    tokens, of = [], []
-    for k, b in enumerate(found):
-        if not b.main:
-            new = b.text.encode().split(b" ")
-            tokens += new
-            of += [k] * len(new)
-    return tokens, of
+def loose(found: list[Block]) -> dict[int, list[str]]:
+    """The tokens of every block that an article element doesn't settle, by its place."""
+    return {k: b.text.split(" ") for k, b in enumerate(found) if not b.main}
 
 
-def find_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The first ``RUN`` tokens, hashed together with the host, of every suffix of the streams."""
+def strings(found: list[Block], tokens: dict[int, list[str]]) -> list[tuple[list[int], int | None]]:
+    """What other pages may repeat: the places of some blocks, and the start of a run within a long one.
+
+    Without a start, the string is made of whole blocks. A heading goes with what follows it.
+    """
+    places = list(tokens)
+    out: list[tuple[list[int], int | None]] = []
+    for k, place in enumerate(places):
+        size = len(tokens[place])
+        if size >= RUN:
+            out += [([place], at) for at in range(size - RUN + 1)]
+            continue
+        first, end = k, k + 1
+        while size < LEAST and end < len(places) and not found[places[end]].heading:
+            size += len(tokens[places[end]])
+            end += 1
+        while size < LEAST and first > 0 and not found[places[first]].heading:
+            first -= 1
+            size += len(tokens[places[first]])
+        if size >= LEAST:
+            out.append((places[first:end], None))
+    return out
+
+
+def find_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every string of the pages, hashed together with the host."""
     for batch in batches:
         rows: list[tuple] = []
         for page, total, host, html in zip(batch.id, batch["sum"], batch.host, batch.text):
-            tokens, _ = stream(blocks(html))
-            rows += [(page, total, i, xxhash.xxh64_intdigest(b" ".join([host.encode(), *tokens[i:i + RUN]])))
-                     for i in range(len(tokens) - RUN + 1)]
-        found = pd.DataFrame(rows, columns=["id", "sum", "at", "head"])
-        yield found.assign(head=found["head"].to_numpy(np.uint64).view(np.int64))
+            found = blocks(html)
+            tokens = loose(found)
+            for i, (places, at) in enumerate(strings(found, tokens)):
+                parts = [tokens[k] if at is None else tokens[k][at:at + RUN] for k in places]
+                rows.append((page, total, i, xxhash.xxh64_intdigest("\n".join([host, *map(" ".join, parts)]).encode())))
+        out = pd.DataFrame(rows, columns=["id", "sum", "at", "head"])
+        yield out.assign(head=out["head"].to_numpy(np.uint64).view(np.int64))
 
 
 def main_text(html: str, repeated: list[int]) -> tuple[str, int]:
     """The text of a page, and how many of its blocks its host repeats.
 
-    ``repeated`` has the starts of repeated strings in the page's stream. A page without an article
+    ``repeated`` has the places of repeated strings among those of the page. A page without an article
     element of which nothing is unique is a copy, and keeps what its markup allows.
     """
     found = blocks(html)
-    _, of = stream(found)
-    edge = np.zeros(len(of) + 1, np.int64)
-    np.add.at(edge, repeated, 1)
-    np.add.at(edge, np.asarray(repeated, np.int64) + RUN, -1)
-    size = np.bincount(of, minlength=len(found)) if of else np.zeros(len(found), np.int64)
-    covered = np.bincount(of, np.cumsum(edge)[:-1] > 0, len(found)) if of else size
-    boilerplate = (2 * covered > size) & (size > 0)
+    tokens = loose(found)
+    covered = {k: np.zeros(len(t), bool) for k, t in tokens.items()}
+    known = strings(found, tokens) if len(repeated) else []
+    for places, at in (known[i] for i in repeated):
+        for k in places:
+            covered[k][slice(None) if at is None else slice(at, at + RUN)] = True
+    boilerplate = np.array([k in covered and 2 * covered[k].sum() > len(covered[k]) for k in range(len(found))], bool)
     text = [b for b in zip(found, boilerplate) if not b[0].furniture]
     main = [b.text for b, _ in text if b.main]
     unique = [b.text for b, again in text if not again]
@@ -155,8 +180,8 @@ def extract_text(pages: DataFrame, work: str, key: str = "page_id", url: str = "
     rows = rows.withColumn("sum", F.xxhash64("text"))
     kind = rows.schema["id"].dataType.simpleString()
     heads = (rows.select("id", "sum", host_of(F.col("url")).alias("host"), "text")
-             .mapInPandas(find_suffixes, f"id {kind}, sum long, at int, head long"))
-    heads = materialize(heads, f"{work}/suffixes")
+             .mapInPandas(find_strings, f"id {kind}, sum long, at int, head long"))
+    heads = materialize(heads, f"{work}/strings")
     again = heads.groupBy("head").agg(F.min("sum").alias("a"), F.max("sum").alias("b")).where("a <> b").select("head")
     covered = materialize(heads.join(again, "head").groupBy("id", "sum").agg(F.collect_set("at").alias("at")), f"{work}/repeats")
 
