@@ -43,5 +43,16 @@ def test_later_records_are_salvaged_and_gaps_logged(spark, tmp_path):
     assert lost == sorted([("c", 4), ("c", len(plain)), ("z", 4), ("z", len(broken)), ("z", 50)])
 
 
+def test_gaps_of_archives_with_one_name(spark, tmp_path):
+    # The damage below is made up for the test.
+    sound = warc.record("r", "http://a/", b"page " * 40, None, DATE)
+    for folder, data in (("a", sound), ("b", sound.replace(b"page", b"pale", 1))):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "part.warc").write_bytes(data)
+    archives = warc.list_archives(spark, str(tmp_path))
+    lost = [(r.path.split("/")[-2], r.start, r.end) for r in warc.gaps(warc.read_archives(archives), archives).collect()]
+    assert lost == [("b", 0, len(sound))]
+
+
 def test_no_pages(spark, tmp_path):
     assert warc.read_archives(archive(spark, tmp_path, [])).collect() == []

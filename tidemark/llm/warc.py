@@ -18,7 +18,7 @@ from urllib.parse import quote
 import pandas as pd
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import short_batches
@@ -109,6 +109,11 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.where(F.col("path").rlike(r"\.warc(\.gz)?$")).select("path", "length")
 
 
+def whole_path(path: Column) -> Column:
+    """One form of an archive's path: Spark lists local files as ``file:/...``, which other readers don't take."""
+    return F.when(path.rlike("^file:/[^/]"), F.regexp_replace(path, "^file:", "file://")).otherwise(path)
+
+
 class Source:
     """An archive's bytes, read in chunks from any offset."""
 
@@ -241,8 +246,7 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
                     yield pd.DataFrame(rows, columns=names)
 
     step = F.when(F.col("path").endswith(".gz"), F.lit(split_bytes)).otherwise(F.greatest("length", F.lit(1)))
-    path = F.when(F.col("path").rlike("^file:/[^/]"), F.regexp_replace("path", "^file:", "file://")).otherwise(F.col("path"))
-    ranges = (archives.where("length > 0").select(path.alias("path"), "length", step.cast("long").alias("step"))
+    ranges = (archives.where("length > 0").select(whole_path(F.col("path")).alias("path"), "length", step.cast("long").alias("step"))
               .select("path", "length", "step", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, "step")).alias("start"))
               .select("path", "start", F.least("length", F.col("start") + F.col("step")).alias("end")))
     return ranges.repartition("path", "start").mapInPandas(read, RECORDS)
@@ -250,11 +254,10 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
 
 def gaps(records: DataFrame, archives: DataFrame) -> DataFrame:
     """``(path, start, end)`` of all bytes of the archives that are in no sound record."""
-    files = archives.select(F.element_at(F.split("path", "/"), -1).alias("name"), "path", "length")
-    ends = files.select("name", F.col("length").alias("start"), F.col("length").alias("end"))
-    known = records.select(F.element_at(F.split("path", "/"), -1).alias("name"), "start",
-                           (F.col("start") + F.col("stored_bytes")).alias("end")).union(ends)
-    before = F.coalesce(F.max("end").over(Window.partitionBy("name").orderBy("start", "end")
+    files = archives.select(whole_path(F.col("path")).alias("file"), "path", "length")
+    ends = files.select("file", F.col("length").alias("start"), F.col("length").alias("end"))
+    known = records.select(whole_path(F.col("path")).alias("file"), "start", (F.col("start") + F.col("stored_bytes")).alias("end")).union(ends)
+    before = F.coalesce(F.max("end").over(Window.partitionBy("file").orderBy("start", "end")
                                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     lost = known.withColumn("from", before).where(F.col("from") < F.col("start"))
-    return lost.join(files, "name").select("path", F.col("from").alias("start"), F.col("start").alias("end"))
+    return lost.join(files, "file").select("path", F.col("from").alias("start"), F.col("start").alias("end"))
