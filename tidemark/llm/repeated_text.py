@@ -1,16 +1,15 @@
-"""Removing long repeated byte strings, by a radix sort of suffixes that stops at the window length.
+"""Removing long repeated byte strings, by grouping windows by hashes, from coarse to fine.
 
-Every 400-byte window of every text is the start of a suffix. The suffixes are grouped by one
-"digit" after another, most significant first, and a suffix that is alone in its group leaves.
-Suffixes still together after the last digit have equal windows, which are the repeats.
+A repeat is a 400-byte window that occurs more than once. Windows are grouped in three steps, and
+one that is alone in its group leaves. They are never put in order.
 
-- The first digit is the window's *core*: its 200-byte string with the least hash, and the
+- The first key is the window's *core*: its 200-byte string with the least hash, and the
   place of that string in the window. Equal windows have equal cores. Neighbouring windows mostly
-  share one, so a run of suffixes with one core travels as a single row (a *stretch*).
-- The second digit is the hash of all bytes of the stretch. Copied passages end here: all
+  share one, so a run of windows with one core travels as a single row (a *stretch*).
+- The second key is the hash of all bytes of the stretch. Copied passages end here: all
   windows of equal stretches are repeats.
 - Only stretches that share a core and still differ, as at the ends of a copied passage, are
-  taken apart. Their last digit is the hash of each single window.
+  taken apart. Their last key, ``digit``, is the hash of each single window.
 """
 
 from __future__ import annotations
