@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (chat_format, decontaminate, html_text, line_dedup, packing, quality, repeated_text, simhash,
-                          url_filter, warc)
+from tidemark.llm import (chat_format, decontaminate, html_text, line_dedup, packing, quality, repeated_text, sharding,
+                          simhash, term_audit, url_filter, warc, whitening)
 from tidemark.llm.batches import short_batches
 from tidemark.session import materialize, run_folder
 from tidemark.sources.tables import read_table
@@ -109,3 +110,53 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, with the edits between the two."""
     docs, items = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
     return decontaminate.find_leaks(docs, items).toDF("doc_id", "item_id", "edits", "n_words")
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str, components: int = 8) -> DataFrame:
+    """Every sound embedding on the first components of the table, one row for each component."""
+    x = whitening.fixed_point(F.col("embedding"), steps=1024, shift=100_000)
+    vectors = read_table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), x.alias("vector"))
+    return whitened_rows(vectors, components, run_folder(spark, "whitening")).withColumnRenamed("id", "vec_id")
+
+
+def whitened_rows(vectors: DataFrame, components: int, work: str) -> DataFrame:
+    """One row for each vector and component, with how much the component explains and how white the result is.
+
+    ``deviation`` is null where it has more than 64 bits.
+    """
+    fitted = whitening.fit(vectors)
+    if fitted is None:
+        return vectors.limit(0).selectExpr(
+            "id", "0 component", "0L n", "0L deviation", "0D whitened", "0D explained", "0D identity_error")
+    found = materialize(whitening.whiten(vectors, fitted, components), work)
+    shares = (fitted.eigenvalues[:components] / fitted.trace).tolist()
+    error = whitening.identity_error(found, len(shares))
+    return found.select("id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        F.get(F.array(*[F.lit(s) for s in shares]), F.col("at")).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"))
+
+
+#: What ``audit_sources`` returns, in SQL for DuckDB.
+SOURCE_DIVERGENCE_SQL = Path(__file__).with_name("source_divergence.sql").read_text()
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every source's words are from those of the other sources and of its language."""
+    return term_audit.source_divergence(read_table(spark, tables_dir, "documents"), run_folder(spark, "term-audit"))
+
+
+#: The storage tree that documents are dealt to: 40 equal shards.
+STORAGE = sharding.even_tree(regions=2, racks=4, shards=5)
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard and slot, and the shard it would have after one more is added."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        sharding.shard_of(F.col("doc_id"), sharding.add_region(STORAGE)).alias("grown_shard"))
+    dealt = sharding.number_slots(docs, sharding.shard_of(F.col("doc_id"), STORAGE), run_folder(spark, "shards"))
+    return dealt.select("row.doc_id", "row.size", "row.text_crc32", F.lit("key").alias("law"), "shard", "slot",
+                        "row.grown_shard")
