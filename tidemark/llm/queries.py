@@ -124,11 +124,12 @@ def whitened_rows(vectors: DataFrame, components: int, work: str) -> DataFrame:
 
     ``deviation`` is null where it has more than 64 bits.
     """
+    vectors = materialize(vectors, f"{work}/vectors")
     fitted = whitening.fit(vectors)
     if fitted is None:
         return vectors.limit(0).selectExpr(
             "id", "0 component", "0L n", "0L deviation", "0D whitened", "0D explained", "0D identity_error")
-    found = materialize(whitening.whiten(vectors, fitted, components), work)
+    found = materialize(whitening.whiten(vectors, fitted, components), f"{work}/whitened")
     shares = (fitted.eigenvalues[:components] / fitted.trace).tolist()
     error = whitening.identity_error(found, len(shares))
     return found.select("id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
