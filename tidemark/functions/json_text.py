@@ -1,15 +1,13 @@
 """Parsing JSON-lines text with Spark's built-in JSON functions.
 
-A landed line is accepted as a record only when it is exactly one JSON object: Spark's
-JSON reader alone ignores text after the first object and tolerates single quotes, so
-``is_one_object`` combines these checks, all built-in functions:
-
-* the first non-blank character is ``{``;
-* wrapping the line as ``[line,0]`` yields a two-element JSON array, and wrapping it as the
-  only value of an object yields one key, which together reject glued or truncated objects
-  and trailing text, also text that closes one of the two wrappers;
-* a strict ``from_json`` (no single quotes, no NaN, no leading zeros, no control
-  characters) leaves the corrupt-record column empty.
+A landed line is accepted as a record only when it is exactly one JSON object. Spark's JSON
+reader alone ignores text after the first object, so a line is read as the first of two items
+of an array, ``[line,{mark: hash of the line}]``. It is one object if it starts with ``{`` and
+the reader finds exactly two items, the second with the line's own hash: glued, truncated or
+trailing text gives other items, and no line can bring its own hash to close the array early.
+The reader is strict (no single quotes, no NaN, no leading zeros, no control characters). One
+reading thus gives the verdict and all values; ``read_object`` binds it, so that however many
+columns derive from it, a line is parsed once.
 
 Field values come back as text: a JSON string as its decoded text, any other value as
 its compact JSON text; JSON null and absent keys give null; a repeated key keeps its
@@ -19,7 +17,7 @@ reader would write them anew, so they are handed to it as marked strings.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,11 +25,9 @@ from pyspark.sql import functions as F
 from tidemark.spec import CUSTOMER, TableSpec
 
 BOM = "﻿"
-_CORRUPT = "_corrupt_record"
 
 STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
@@ -44,6 +40,8 @@ STRICT_JSON_OPTIONS = {
 
 #: Stands before a number that is handed to the JSON reader as a string (private-use characters).
 MARK = "\ue000\ue001"
+#: Numbers that the reader may write anew.
+REWRITTEN = "[0-9][.eE]|-0"
 #: From the end of the last number: anything but numbers, strings as a whole, then a number.
 NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
@@ -69,24 +67,45 @@ def clean_line(value: Column) -> Column:
     return F.regexp_replace(drop_trailing_cr(value), "^" + BOM, "")
 
 
-def _strict_struct(text: Column, keys: Sequence[str]) -> Column:
-    fields = ",".join(f"`{k}`: string" for k in keys)
-    return F.from_json(text, f"struct<{fields}, `{_CORRUPT}`: string>", STRICT_JSON_OPTIONS)
+def _read(text: Column, of: Column, keys: Sequence[str]) -> Column:
+    """The items of ``[text,{MARK: hash}]``, with the hash of the text ``of``; null when malformed."""
+    fields = ",".join(f"`{k}`: string" for k in [*keys, MARK])
+    item = F.concat(F.lit(f',{{"{MARK}":"'), F.xxhash64(of).cast("string"), F.lit('"}]'))
+    return F.from_json(F.concat(F.lit("["), text, item), f"array<struct<{fields}>>", STRICT_JSON_OPTIONS)
+
+
+def _once(value: Column, make: Callable[[Column], Column]) -> Column:
+    """``make(value)`` with ``value`` computed once, however often ``make`` uses it."""
+    return F.get(F.transform(F.array(value), make), F.lit(0))
+
+
+def read_object(text: Column, keys: Sequence[str]) -> Column:
+    """Struct of the values of ``keys`` as text; null unless ``text`` (cleaned) is exactly one JSON object.
+
+    Key names are case-sensitive, and a repeated key keeps its last value. Derive other columns from
+    this one in a later ``select``, or each of them parses the text again.
+    """
+    # Numbers must pass the strict reader as they are; marked, they are read again to keep their writing.
+    marked = F.when(text.rlike(REWRITTEN), _read(mark_numbers(text), text, keys))
+
+    def values(r: Column) -> Column:
+        one = r["text"].rlike(r"^[ \t\n\r]*\{") & (F.size(r["items"]) == 2) & (
+            F.get(r["items"], F.lit(1))[MARK] == F.xxhash64(r["text"]).cast("string"))
+        plain, written = F.get(r["items"], F.lit(0)), F.get(r["marked"], F.lit(0))
+        return F.when(one, F.struct(F.lit(True).alias("_"), *[
+            F.when(r["marked"].isNull(), plain[k]).otherwise(unmark(r["text"], written[k])).alias(k) for k in keys]))
+
+    return _once(F.struct(text.alias("text"), _read(text, text, keys).alias("items"), marked.alias("marked")), values)
 
 
 def is_one_object(text: Column) -> Column:
     """True when ``text`` (already cleaned) is exactly one JSON object, surrounding blanks allowed."""
-    starts = text.rlike(r"^[ \t\n\r]*\{")
-    one_item = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    one_value = F.size(F.json_object_keys(F.concat(F.lit('{"w":'), text, F.lit("}")))) == 1
-    strict_ok = _strict_struct(text, ["_"]).getField(_CORRUPT).isNull()
-    return F.coalesce(starts & one_item & one_value & strict_ok, F.lit(False))
+    return read_object(text, []).isNotNull()
 
 
 def object_fields(text: Column, keys: Sequence[str]) -> Column:
-    """Struct of the values of ``keys`` as text (case-sensitive key names, last repeat wins)."""
-    read = _strict_struct(mark_numbers(text), keys)
-    return F.struct(*[unmark(text, read.getField(k)).alias(k) for k in keys])
+    """``read_object`` as a struct of ``keys`` alone."""
+    return _once(read_object(text, keys), lambda r: F.struct(*[r[k].alias(k) for k in keys]))
 
 
 def object_keys(text: Column) -> Column:
@@ -94,19 +113,9 @@ def object_keys(text: Column) -> Column:
     return F.json_object_keys(text)
 
 
-def parse_record(value: Column, spec: TableSpec = CUSTOMER) -> list[Column]:
-    """Columns ``is_object`` and one text column per table column for a raw landed line.
-
-    Returns expressions for ``is_object`` followed by each column of ``spec`` (as text).
-    Lines that are not exactly one object give null fields.
-    """
-    text = clean_line(value)
-    ok = is_one_object(text)
-    fields = object_fields(text, [c.json_key for c in spec.columns])
-    out = [ok.alias("is_object")]
-    for c in spec.columns:
-        out.append(F.when(ok, fields.getField(c.json_key)).alias(c.name))
-    return out
+def parse_record(value: Column, spec: TableSpec = CUSTOMER) -> Column:
+    """``read_object`` of a raw landed line, for the JSON keys of ``spec``."""
+    return read_object(clean_line(value), [c.json_key for c in spec.columns])
 
 
 def json_values(value: Column) -> tuple[Column, Column]:
@@ -128,6 +137,4 @@ def json_values(value: Column) -> tuple[Column, Column]:
 
 def body_keys_present(body: Column, json_keys: Sequence[str]) -> Column:
     """Sorted list of those ``json_keys`` that occur in the object, null-valued ones included."""
-    keys = F.json_object_keys(body)
-    present = [F.when(F.array_contains(keys, k), F.lit(k)) for k in sorted(json_keys)]
-    return F.filter(F.array(*present), lambda x: x.isNotNull())
+    return F.array_sort(F.array_intersect(F.json_object_keys(body), F.array(*[F.lit(k) for k in json_keys])))

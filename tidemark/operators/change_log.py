@@ -33,8 +33,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.integers import digits_id, is_digits, is_strict_int32, strict_int32
-from tidemark.functions.json_text import body_keys_present, clean_line, is_one_object, object_fields
+from tidemark.functions.integers import digits_id, is_digits, strict_int32
+from tidemark.functions.json_text import body_keys_present, clean_line, read_object
 from tidemark.operators.ranking import global_positions, segmented_scan
 from tidemark.session import materialize
 from tidemark.spec import CUSTOMER
@@ -58,46 +58,38 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
-def decode_body(body: Column) -> dict[str, Column]:
-    """Lenient decode of a request body by key name.
+def decode_bodies(requests: DataFrame) -> DataFrame:
+    """Lenient decode of the request bodies by key name, each parsed once.
 
-    Returns expressions: ``is_object``, ``id_text``, ``status_text``, ``ok`` (one object and
-    the id absent, null or a strict 32-bit integer), the typed columns and ``present`` (the
-    sorted customer keys that occur, null-valued ones included).
+    Adds ``is_object``, ``present`` (the sorted customer keys that occur, null-valued ones included),
+    ``id_text``, ``status_text``, ``body_id`` and ``reg_status`` (32-bit integers, or null) and the
+    string columns. All are null, or false, for a body that is not exactly one object.
     """
-    text = clean_line(body)
-    obj = is_one_object(text)
-    fields = object_fields(text, [c.json_key for c in CUSTOMER.columns])
-    id_text = F.when(obj, fields.getField("customerId"))
-    status_text = F.when(obj, fields.getField("regStatus"))
-    ok = obj & (id_text.isNull() | is_strict_int32(id_text))
-    out = {
-        "is_object": obj,
-        "id_text": id_text,
-        "status_text": status_text,
-        "ok": ok,
-        KEY: F.when(ok, strict_int32(id_text)),
-        "reg_status": F.when(ok, strict_int32(status_text)),
-        "present": F.when(ok, body_keys_present(text, [c.json_key for c in CUSTOMER.columns])),
-        "present_any": F.when(obj, body_keys_present(text, [c.json_key for c in CUSTOMER.columns])),
-    }
-    for c in CUSTOMER.string_columns:
-        out[c.name] = F.when(ok, fields.getField(c.json_key))
-        out[f"{c.name}_raw"] = F.when(obj, fields.getField(c.json_key))
-    out["status_raw"] = F.when(obj, strict_int32(status_text))
-    return out
+    keys = [c.json_key for c in CUSTOMER.columns]
+    text = clean_line(F.col("body"))
+    read = requests.withColumns({"_read": read_object(text, keys), "_keys": body_keys_present(text, keys)})
+    parts = read.select(
+        *requests.columns, F.col("_read").isNotNull().alias("is_object"),
+        F.when(F.col("_read").isNotNull(), F.col("_keys")).alias("present"),
+        F.col("_read")[JSON_KEYS[KEY]].alias("id_text"), F.col("_read")[JSON_KEYS["reg_status"]].alias("status_text"),
+        *[F.col("_read")[c.json_key].alias(c.name) for c in CUSTOMER.string_columns])
+    return parts.withColumns({"body_id": strict_int32(F.col("id_text")), "reg_status": strict_int32(F.col("status_text"))})
 
 
 def decode_records(requests: DataFrame) -> DataFrame:
-    """Per seq with a body: ok, the typed customer columns, and which keys were present."""
-    d = decode_body(F.col("body"))
-    return distinct_requests(requests).where(F.col("body").isNotNull()).select(
-        "seq", d["ok"].alias("ok"), d[KEY].alias(KEY),
-        *[d[c].alias(c) for c in VALUES], d["present"].alias("present"))
+    """Per seq with a body: ok, the typed customer columns, and which keys were present.
+
+    A body is ok when it is one object whose id is absent, null or a strict 32-bit integer.
+    """
+    d = decode_bodies(distinct_requests(requests).where(F.col("body").isNotNull()))
+    ok = F.col("is_object") & (F.col("id_text").isNull() | F.col("body_id").isNotNull())
+    return d.withColumn("ok", ok).select(
+        "seq", "ok", *[F.when(F.col("ok"), F.col(c)).alias(n) for c, n in
+                       [("body_id", KEY), *[(v, v) for v in VALUES], ("present", "present")]])
 
 
-def _too_long(cols: dict[str, Column]) -> Column:
-    checks = [F.coalesce(F.length(cols[c.name]) > c.max_length, F.lit(False)) for c in CUSTOMER.string_columns]
+def _too_long() -> Column:
+    checks = [F.coalesce(F.length(c.name) > c.max_length, F.lit(False)) for c in CUSTOMER.string_columns]
     out = checks[0]
     for c in checks[1:]:
         out = out | c
@@ -116,8 +108,7 @@ def request_ops(requests: DataFrame, seeds: DataFrame | None = None, refuse_bad_
     patch, delete, seed), x (the id the request names, bigint or null), reason (refusal
     reason or null), the four value columns and ``set_<col>`` flags for the columns it writes.
     """
-    r = distinct_requests(requests)
-    d = decode_body(F.col("body"))
+    d = decode_bodies(distinct_requests(requests))
     method, route = F.col("method"), F.col("route")
     is_save = (method == "POST") & (route == SAVE_ROUTE)
     is_seed = (method == "POST") & (route == SEED_ROUTE)
@@ -127,32 +118,28 @@ def request_ops(requests: DataFrame, seeds: DataFrame | None = None, refuse_bad_
     kind = (F.when(is_save, "save").when(is_seed, "seed").when(is_put, "put")
             .when(is_patch, "patch").when(is_delete, "delete"))
     path_ok = is_digits(F.col("path_id"))
-    raw = {c.name: d[f"{c.name}_raw"] for c in CUSTOMER.string_columns}
-    bad_status = d["status_text"].isNotNull() & ~is_strict_int32(d["status_text"])
-    bad_body_id = d["id_text"].isNotNull() & ~is_strict_int32(d["id_text"])
+    bad_status = F.col("status_text").isNotNull() & F.col("reg_status").isNull()
+    bad_body_id = F.col("id_text").isNotNull() & F.col("body_id").isNull()
     reason = (
         F.when(kind.isNull(), F.lit("malformed_body"))
         .when(kind == "seed", F.lit(None))
         .when(kind.isin("put", "patch", "delete") & ~path_ok, F.lit("bad_id"))
         .when(kind == "delete", F.lit(None))
-        .when(~d["is_object"], F.lit("malformed_body"))
+        .when(~F.col("is_object"), F.lit("malformed_body"))
         .when(kind.isin("save", "put") & bad_body_id, F.lit("bad_id"))
         .when(bad_status & (F.lit(refuse_bad_status) | (kind == "patch")), F.lit("bad_int"))
-        .when(_too_long(raw), F.lit("too_long"))
+        .when(_too_long(), F.lit("too_long"))
     )
-    x = (F.when(kind == "save", strict_int32(d["id_text"]).cast("bigint"))
+    x = (F.when(kind == "save", F.col("body_id").cast("bigint"))
          .when(kind.isin("put", "patch", "delete"), digits_id(F.col("path_id"))))
-    present = d["present_any"]
     sets = {}
     for c in VALUES:
         sets[c] = F.when(kind.isin("save", "put"), F.lit(True)).when(
-            kind == "patch", F.array_contains(present, JSON_KEYS[c])).otherwise(F.lit(False))
-    status = d["status_raw"] if refuse_bad_status else strict_int32(d["status_text"])
-    ops = r.select(
+            kind == "patch", F.array_contains("present", JSON_KEYS[c])).otherwise(F.lit(False))
+    ops = d.select(
         "seq", F.lit(0).alias("sub"), "method", "route", "received_at", kind.alias("kind"),
         x.alias("x"), reason.alias("reason"),
-        *[raw[c].alias(c) for c in ("customer_name", "reg_email", "reg_mob")],
-        status.alias("reg_status"),
+        *VALUES,
         *[sets[c].alias(f"set_{c}") for c in VALUES],
     )
     if seeds is not None:

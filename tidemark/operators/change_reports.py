@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.integers import digits_id, strict_int32
-from tidemark.functions.json_text import clean_line, is_one_object, object_fields
+from tidemark.functions.json_text import clean_line, read_object
 from tidemark.operators.change_log import SAVE_ROUTE, distinct_requests
 from tidemark.operators.ranking import max_before
 
 
 def target_ids(requests: DataFrame) -> DataFrame:
     """Distinct requests with ``customer_id``, the id each targets (null when none is valid)."""
-    body = clean_line(F.col("body"))
-    body_id = F.when(is_one_object(body), strict_int32(object_fields(body, ["customerId"]).getField("customerId")))
+    rows = distinct_requests(requests).withColumn("_read", read_object(clean_line(F.col("body")), ["customerId"]))
+    body_id = strict_int32(F.col("_read")["customerId"])
     method = F.col("method")
     target = (F.when(method.isin("PUT", "PATCH", "DELETE"), digits_id(F.col("path_id")))
               .when((method == "POST") & (F.col("route") == SAVE_ROUTE), body_id.cast("bigint")))
-    return distinct_requests(requests).withColumn("customer_id", target)
+    return rows.select(*requests.columns, target.alias("customer_id"))
 
 
 def activity_by_customer(requests: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ REASONS = ("malformed_json", "missing_field", "bad_int", "too_long", "duplicate_
 
 def parse_lines(lines: DataFrame, spec: TableSpec = CUSTOMER) -> DataFrame:
     """Add ``is_object`` and one text column per table column (see parse_json_lines)."""
-    return lines.select(*lines.columns, *parse_record(F.col("value"), spec))
+    read = lines.withColumn("_read", parse_record(F.col("value"), spec))
+    return read.select(*lines.columns, F.col("_read").isNotNull().alias("is_object"),
+                       *[F.col("_read")[c.json_key].alias(c.name) for c in spec.columns])
 
 
 def _any(cols: list[Column]) -> Column:
