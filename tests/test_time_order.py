@@ -7,13 +7,16 @@ import pytest
 
 import brute
 import brute_changes as BC
+import mysql_text
 from compare import assert_same, spark_rows
 from tidemark.plans import jobs
 
 BUCKET = "inbound-customers"
+SEED_IDS = (1, 2, 3, 4)
 
 
-def sequential(path):
+def sequential(path, origin=None):
+    """The final table; with a dict ``origin``, also what last set each (id, column position)."""
     arrivals = brute.table(f"{path}/file_arrivals.parquet")
     lines = brute.table(f"{path}/landed_lines.parquet")
     stored = brute.table(f"{path}/customer_details.parquet")
@@ -43,23 +46,61 @@ def sequential(path):
     out = {}
     for _, (what, item) in sorted(events, key=lambda e: e[0]):
         if what == "req":
+            before = dict(t)
             held = BC.step(t, held, item, seeds, out)
+            if origin is not None:
+                note_request(origin, before, t, item, out, len(seeds))
             continue
         pre = [brute.pre_reason(v) for _, v in sorted(by_obj[item].items())]
         per_id = {}
         for reason, row in pre:
             if reason is None:
                 per_id[row[0]] = per_id.get(row[0], 0) + 1
-        for reason, row in pre:
+        for line_no, (reason, row) in zip(sorted(by_obj[item]), pre):
             if reason is None and per_id[row[0]] == 1 and row[0] not in t:
                 t[row[0]] = row[1:]
                 held = max(held, row[0])
+                if origin is not None:
+                    origin.update({(row[0], i): ("file", *item, line_no, None) for i in range(4)})
     return BC.as_rows(t)
 
 
+def note_request(origin, before, after, request, out, n_seeds):
+    """Record in ``origin`` the columns that one request set."""
+    outcome, cid, _ = out[request["seq"]]
+    made = ("request", None, None, None, request["seq"])
+    if outcome == "seeded":
+        new = sorted(set(after) - set(before))
+        written = new + [i for i in SEED_IDS if i in before]
+        assert len(written) == n_seeds
+        origin.update({(i, c): made for i in written for c in range(4)})
+    elif outcome in ("inserted", "replaced"):
+        origin.update({(cid, c): made for c in range(4)})
+    elif outcome == "patched":
+        present = BC.decode(request["body"])[4]
+        origin.update({(cid, c): made for c, k in enumerate(BC.VALUES) if k in present})
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_loads_and_saves_in_time_order(spark, data_root, name):
     path = f"{data_root}/{name}"
     if not os.path.isdir(path):
         pytest.skip(f"{path} absent")
     assert_same(spark_rows(jobs.loads_and_saves_in_time_order(spark, path)), sequential(path))
+
+
+def test_trace_and_sync_script_equal_the_sequential_version(spark, data_root):
+    path = f"{data_root}/odd"
+    stored = brute.table(f"{path}/customer_details.parquet")
+    origin = {}
+    final = sequential(path, origin)
+    names = ["customer_name", "reg_email", "reg_mob", "reg_status"]
+    want = [(r[0], n, None if r[i + 1] is None else str(r[i + 1]), *origin.get((r[0], i), ("stored", None, None, None, None)))
+            for r in final for i, n in enumerate(names)]
+    assert {w[3] for w in want} == {"stored", "file", "request"}
+    assert_same(spark_rows(jobs.trace_stored_values(spark, path)), want)
+
+    table = BC.table_of(stored)
+    for _, _, statement in spark_rows(jobs.mysql_sync_script(spark, path)):
+        mysql_text.run(statement, table)
+    assert_same(BC.as_rows(table), final)

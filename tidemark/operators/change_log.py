@@ -377,8 +377,11 @@ def new_row_ids(new_rows: DataFrame, max_id: int, work: str) -> DataFrame:
     return ranked.select("seq", checked.cast("bigint").alias("new_id"))
 
 
-def diff_tables(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per key in either table: added, removed, or changed with the differing columns."""
+def diff_tables(before: DataFrame, after: DataFrame, with_values: bool = False) -> DataFrame:
+    """Per key in either table: added, removed, or changed with the differing columns.
+
+    With ``with_values`` also the values of ``after``.
+    """
     b = before.select(KEY, F.lit(True).alias("_b"), *[F.col(c).alias(f"_b_{c}") for c in VALUES])
     a = after.select(KEY, F.lit(True).alias("_a"), *[F.col(c).alias(f"_a_{c}") for c in VALUES])
     j = b.join(a, KEY, "full")
@@ -387,5 +390,6 @@ def diff_tables(before: DataFrame, after: DataFrame) -> DataFrame:
                                for c in VALUES]), lambda x: x.isNotNull())
     change = (F.when(F.col("_b").isNull(), "added").when(F.col("_a").isNull(), "removed")
               .when(F.size(diffs) > 0, "changed"))
-    return (j.select(F.col(KEY).cast("bigint").alias(KEY), change.alias("change"), diffs.alias("changed_columns"))
+    values = [F.col(f"_a_{c}").alias(c) for c in VALUES] if with_values else []
+    return (j.select(F.col(KEY).cast("bigint").alias(KEY), change.alias("change"), diffs.alias("changed_columns"), *values)
             .where(F.col("change").isNotNull()))

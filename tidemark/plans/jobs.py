@@ -22,6 +22,7 @@ from tidemark.operators import landed_reports as LR
 from tidemark.operators import legacy as G
 from tidemark.operators import lookups as L
 from tidemark.operators import quality as Q
+from tidemark.operators import sync_script as SY
 from tidemark.operators import timeline as TL
 from tidemark.operators import validation as V
 from tidemark.operators.ranking import global_positions
@@ -532,9 +533,9 @@ def _load_ops(loading: DataFrame, lines: DataFrame, work: str) -> DataFrame:
         F.lit(None).cast("bigint").alias("seq"), "event_id", "file_name", "generation", "line_no")
 
 
-def loads_and_saves_in_time_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The table after every loading notice and every change request, applied in time order."""
-    work = run_folder(spark, "loads-and-saves")
+def _in_time_order(spark: SparkSession, tables_dir: str, label: str) -> tuple[str, TL.TimelineResult]:
+    """Every loading notice and every change request, applied in time order; refused ones are written."""
+    work = run_folder(spark, label)
     lines = T.landed_lines(spark, tables_dir)
     loads = _load_ops(_loading_notices(T.file_arrivals(spark, tables_dir), lines), lines, work)
     reqs = C.request_ops(T.change_requests(spark, tables_dir), T.seed_rows(spark, tables_dir)) \
@@ -552,4 +553,26 @@ def loads_and_saves_in_time_order(spark: SparkSession, tables_dir: str) -> DataF
     refused.where(F.col("kind") == "load").select("event_id", "file_name", "generation", "line_no", "reason") \
         .write.parquet(f"{work}/refused_lines")
     refused.where(F.col("kind") != "load").select("seq", "kind", "reason").write.parquet(f"{work}/refused_requests")
+    return work, result
+
+
+def loads_and_saves_in_time_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table after every loading notice and every change request, applied in time order."""
+    work, result = _in_time_order(spark, tables_dir, "loads-and-saves")
     return _publish(spark, result.table, work)
+
+
+def mysql_sync_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The MySQL statements that bring a copy of the stored table up to date with all loads and writes.
+
+    They are also written as script files."""
+    work, result = _in_time_order(spark, tables_dir, "mysql-sync")
+    statements = materialize(SY.sync_statements(T.customers(spark, tables_dir), result.table), f"{work}/statements")
+    SY.write_script(statements, f"{work}/script")
+    return statements
+
+
+def trace_stored_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every value of the final table, the landed line or write request that last set it."""
+    work, result = _in_time_order(spark, tables_dir, "trace-values")
+    return materialize(TL.trace_values(result.ops, T.customers(spark, tables_dir)), f"{work}/trace")
