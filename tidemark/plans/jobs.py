@@ -17,6 +17,7 @@ from tidemark.operators import arrivals as AR
 from tidemark.operators import as_of as AO
 from tidemark.operators import change_log as C
 from tidemark.operators import change_reports as CR
+from tidemark.operators import erasure as ER
 from tidemark.operators import export as X
 from tidemark.operators import landed_reports as LR
 from tidemark.operators import legacy as G
@@ -29,6 +30,7 @@ from tidemark.operators.ranking import global_positions
 from tidemark.plans import bulk_load as B
 from tidemark.session import materialize, run_folder
 from tidemark.sources import tables as T
+from tidemark.sources.file_sets import without_records
 from tidemark.sources.landed import LINE_KEY, current_lines, distinct_lines, is_skipped_name
 from tidemark.sources.table_store import TableStore
 from tidemark.spec import CUSTOMER
@@ -404,6 +406,19 @@ def table_change_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.diff_tables(before, after)
 
 
+def erase_deleted_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records that other tables still hold on deleted customers; those tables are written without them.
+
+    Only files that hold such a record are written anew."""
+    work, _, resolved = _replay(spark, tables_dir, "erase-deleted")
+    tables = {name: T.read_table(spark, tables_dir, name) for name in ER.RECORD_KEYS}
+    found = materialize(ER.records_of_deleted(C.outcomes(resolved), *tables.values()), f"{work}/found")
+    for name, keys in ER.RECORD_KEYS.items():
+        listed = found.where(F.col("table_name") == name).select(*keys).distinct()
+        without_records(tables[name], listed, keys, f"{work}/{name}")
+    return found
+
+
 # ---------------------------------------------------------------------------------------
 # Arrival notices, landed-line reports, inserts and change-log reports
 # ---------------------------------------------------------------------------------------
