@@ -6,14 +6,16 @@ distinct pages is a repeated string. Blocks mostly covered by such strings are b
 different texts often share some words, so a shorter block is boilerplate only if another page has all of it.
 
 Markup settles what repeats can't. An ``article`` or ``main`` element is kept even if another page has the
-same text, since copies of an article are not boilerplate. Menus, adverts, comments and the like are
-dropped even if they occur once.
+same text, since copies of an article are not boilerplate; its own header is part of it. Menus, adverts,
+comments and the like are dropped even if they occur once. Text beside the article that no other page
+has is kept if there is more of it than of the article, which then was a teaser.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -36,36 +38,53 @@ LEAST = 5
 BATCH_PAGES = 100
 
 #: Elements that show no text of the page.
-HIDDEN = "script|style|title|noscript|template|textarea|select|iframe|object|svg|math"
+HIDDEN = "script|style|title|noscript|template|textarea|select|iframe|object|svg|annotation|annotation-xml"
 #: Elements that hold other blocks, so that their ends are looked for.
 CONTAINERS = frozenset("article main nav header footer aside form div section ul ol dl table menu dialog button figure details".split())
-FURNITURE = frozenset("nav footer aside form menu dialog button".split())
+FURNITURE = frozenset("nav footer aside menu dialog button".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that stay within their block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
-                   "strike strong sub sup time tt u var wbr".split())
+                   "strike strong sub sup time tt u var wbr math mfrac mi mn mo mover mrow mspace msqrt msub msubsup msup mtext munder semantics".split())
 #: Words in the class, id or role of an element that is no part of the text.
 NAMES = frozenset("ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
                   "contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo related search "
                   "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Those that say so within an article too. There, a section can be named after its heading, such as "related".
+SURE_NAMES = frozenset("ad ads adv advert adverts advertisement advertising breadcrumb breadcrumbs comment comments cookie cookies disqus "
+                       "footer nav navbar navigation newsletter notice sharing sidebar sponsor sponsored".split())
+#: A name with one of these words says what lies around or behind an element, not what it is.
+OUTER_WORDS = frozenset("category has is no tag tagged type with without".split())
 
 PARTS = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>|"
                    r"<(/?)([a-z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+)>|([^<]++|<)", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+class Kind(IntEnum):
+    """What an element's place on the page says about its text."""
+
+    TEXT = 0
+    FORM = 1       # some pages are one large form, so only text outside of articles counts as part of it
+    FURNITURE = 2
+
+
 class Block(NamedTuple):
     text: str
     main: bool
-    furniture: bool
+    kind: Kind
     heading: bool = False
 
 
-def is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
+def kind_of(tag: str, attributes: str, in_main: bool) -> Kind:
+    """What an element is by itself. Within an article, only whole names count."""
     if tag in FURNITURE or tag == "header" and not in_main:
-        return True
-    names = (name for found in NAMED.findall(attributes) for name in "".join(found).lower().split())
-    return any(word in NAMES for name in names if not name.startswith(("has-", "with-", "no-")) for word in re.split(r"[^a-z]+", name))
+        return Kind.FURNITURE
+    names = [name for found in NAMED.findall(attributes) for name in "".join(found).lower().split()]
+    parts = [{name} if in_main else set(re.split(r"[^a-z]+", name)) for name in names]
+    if any(p & (SURE_NAMES if in_main else NAMES) and not p & OUTER_WORDS for p in parts):
+        return Kind.FURNITURE
+    return Kind.FORM if tag == "form" else Kind.TEXT
 
 
 def blocks(html: str) -> list[Block]:
@@ -75,8 +94,8 @@ def blocks(html: str) -> list[Block]:
     """
     out: list[Block] = []
     held: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []
-    main = furniture = heading = False
+    stack: list[tuple[str, bool, Kind]] = []
+    main, kind, heading = False, Kind.TEXT, False
     for hidden, end, tag, attributes, text in PARTS.findall(html):
         if text:
             held.append(text)
@@ -87,22 +106,24 @@ def blocks(html: str) -> list[Block]:
                 held.append(" ")
             continue
         if words := unescape("".join(held)).split():
-            out.append(Block(" ".join(words), main, furniture, heading))
+            out.append(Block(" ".join(words), main, kind, heading))
         held = []
         heading = tag in HEADINGS and not end
         if tag not in CONTAINERS:
             continue
         if not end:
-            stack.append((tag, main, furniture))
-            furniture = furniture or is_furniture(tag, attributes, main)
-            main = main or tag in ("article", "main")
+            stack.append((tag, main, kind))
+            if tag in ("article", "main") and not main:
+                main, kind = True, Kind.TEXT if kind == Kind.FORM else kind
+            else:
+                kind = max(kind, kind_of(tag, attributes, main))
         elif any(tag == s[0] for s in stack):
             while True:
-                was, main, furniture = stack.pop()
+                was, main, kind = stack.pop()
                 if was == tag:
                     break
     if words := unescape("".join(held)).split():
-        out.append(Block(" ".join(words), main, furniture, heading))
+        out.append(Block(" ".join(words), main, kind, heading))
     return out
 
 
@@ -163,10 +184,14 @@ def main_text(html: str, repeated: list[int]) -> tuple[str, int]:
         for k in places:
             covered[k][slice(None) if at is None else slice(at, at + RUN)] = True
     boilerplate = np.array([k in covered and 2 * covered[k].sum() > len(covered[k]) for k in range(len(found))], bool)
-    text = [b for b in zip(found, boilerplate) if not b[0].furniture]
+    # A page without any other text is its form.
+    text = [b for b in zip(found, boilerplate) if b[0].kind == Kind.TEXT] or [
+        b for b in zip(found, boilerplate) if b[0].kind == Kind.FORM]
     main = [b.text for b, _ in text if b.main]
-    unique = [b.text for b, again in text if not again]
-    return "\n".join(main or unique or [b.text for b, _ in text]), int(boilerplate.sum())
+    beside = [b.text for b, again in text if not b.main and not again]
+    if sum(map(len, beside)) > sum(map(len, main)):
+        main = [b.text for b, again in text if b.main or not again]
+    return "\n".join(main or [b.text for b, _ in text]), int(boilerplate.sum())
 
 
 def extract_text(pages: DataFrame, work: str, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
