@@ -29,5 +29,11 @@ def test_all_kinds_of_repeats(spark, tmp_path, rng):
     assert got == sorted(brute([(r[1] or "").encode() for r in rows]))
 
 
+def test_long_ids_beside_a_null(spark, tmp_path, rng):
+    text, big = "".join(rng.choice(list("abcdef "), 900)), (1 << 53) + 1
+    df = spark.createDataFrame([(big, text), (big + 1, text), (None, "x")], "doc_id bigint, text string")
+    assert {(r.id, r.n_removed) for r in remove_repeats(df, str(tmp_path)).collect()} == {(big, 900), (big + 1, 900), (None, 0)}
+
+
 def test_no_rows(spark, tmp_path):
     assert remove_repeats(spark.createDataFrame([], "doc_id bigint, text string"), str(tmp_path)).collect() == []

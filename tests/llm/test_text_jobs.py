@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tidemark.llm import chat_format, packing, quality, url_filter
@@ -49,12 +50,13 @@ def test_quality_checks_count_as_told():
 def test_packing_holds_every_token_once(spark, rng):
     rows = [(i, " ".join(rng.choice(["one", "two", "három", "<|endoftext|>"], n)), "x") for i, n in enumerate(rng.integers(0, 900, 60))]
     rows += [(100, None, ""), (101, "", ""), (102, "word " * 20_000, "")]
+    rows += [(None, "no id", ""), ((1 << 53) + 1, " two  blanks\n here \n\tand\u3000 there's  \x1c x ", ""), ((1 << 53) + 2, "漢字 é 1 2.5 <|endoftext|> end<|endoftext|> ", "")]
     pieces = packing.pack(spark.createDataFrame(rows, "doc_id bigint, text string, curve string"), default_tokenizer()).collect()
     docs, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
         docs[p.id].append(p)
         sequences[p.sequence_id].append(p)
-    encode = packing.tokenizer(default_tokenizer()).encode
+    encode = Tokenizer.from_file(default_tokenizer()).encode
     for i, text, _ in rows:
         parts = sorted(docs[i], key=lambda p: p.start)
         ids = np.concatenate([np.frombuffer(p.ids, "<u4") for p in parts]).tolist()
@@ -65,6 +67,16 @@ def test_packing_holds_every_token_once(spark, rng):
         assert sum(p.length for p in parts).bit_count() == 1
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
+def test_looked_up_ids_equal_the_tokenizer(monkeypatch, rng):
+    monkeypatch.setattr(packing, "KEPT_WORDS", 20)
+    ids, plain = packing.TokenIds(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
+    parts = ["a", "don't", "x1", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "é", "漢", "'s", "1", "!?", "<|endoftext|>", "long" * 20]
+    for _ in range(3000):
+        text = "".join(rng.choice(parts + [" "] * 8, 12))
+        assert ids.of(text).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path, rng):
     words = ["".join(rng.choice(list("aeioubcdfg"), rng.integers(2, 8))) for _ in range(500)]

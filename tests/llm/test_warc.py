@@ -25,6 +25,15 @@ def test_round_trip_with_revisits(spark, tmp_path):
         assert r.record_type == "revisit" or bytes(r.payload) == data
 
 
+def test_long_ids_stay_exact_beside_a_null_and_repeated_rows(spark, tmp_path):
+    big, page = (1 << 53) + 1, "z" * 1500
+    rows = [(None, "u", page, ""), *[(big, "u", page, "")] * 3, (big + 1, "u", page, ""), (big, "u", "other " * 300, "")]
+    read = warc.read_archives(archive(spark, tmp_path, rows)).collect()
+    assert sorted((r.record_id, r.record_type, r.refers_to or "") for r in read) == sorted(
+        [("urn:test:", "response", ""), *[(f"urn:test:{big}", "revisit", f"urn:test:{big + 1}")] * 3,
+         (f"urn:test:{big + 1}", "response", ""), (f"urn:test:{big}", "response", "")])
+
+
 def test_later_records_are_salvaged_and_gaps_logged(spark, tmp_path):
     # The damage below is made up for the test.
     parts = [warc.record(f"r{i}", "http://a/", f"page {i} ".encode() * 40, None, DATE) for i in range(6)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,16 @@ def short_batches(df: DataFrame, rows: int = BATCH_ROWS) -> None:
     configure(df.sparkSession).conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
+def map_by_id(rows: DataFrame, make: Callable[[Iterator], Iterator], columns: str) -> DataFrame:
+    """``rows.mapInPandas`` for rows with an ``id`` of any type, which ``make`` gets and gives as text.
+
+    Pandas would turn a column of long numbers with a null among them into rounded ones.
+    """
+    kind = rows.schema["id"].dataType
+    made = rows.withColumn("id", rows["id"].cast("string")).mapInPandas(make, f"id string, {columns}")
+    return made.withColumn("id", made["id"].cast(kind))
+
+
 def keep_rows(df: DataFrame, verdict: Column) -> DataFrame:
     """Rows of ``df`` with a true ``verdict``, which is computed once a row; any column names are fine."""
     short_batches(df)

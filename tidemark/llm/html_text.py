@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import short_batches, sieved, with_texts
+from tidemark.llm.batches import map_by_id, short_batches, sieved, with_texts
 from tidemark.llm.url_filter import host_of
 from tidemark.session import materialize
 
@@ -203,9 +203,8 @@ def extract_text(pages: DataFrame, work: str, key: str = "page_id", url: str = "
     short_batches(pages, BATCH_PAGES)
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("text"))
     rows = rows.withColumn("sum", F.xxhash64("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    heads = (rows.select("id", "sum", host_of(F.col("url")).alias("host"), "text")
-             .mapInPandas(find_strings, f"id {kind}, sum long, at int, head long"))
+    heads = map_by_id(rows.select("id", "sum", host_of(F.col("url")).alias("host"), "text"), find_strings,
+                      "sum long, at int, head long")
     heads = materialize(heads, f"{work}/strings")
     again = heads.groupBy("head").agg(F.min("sum").alias("a"), F.max("sum").alias("b")).where("a <> b").select("head")
     covered = materialize(heads.join(again, "head").groupBy("id", "sum").agg(F.collect_set("at").alias("at")), f"{work}/repeats")

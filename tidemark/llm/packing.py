@@ -8,7 +8,9 @@ sequence holds documents that resemble each other.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -18,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import text_rows
+from tidemark.llm.batches import map_by_id, text_rows
 
 SEQUENCE = 1024
 END_ID = 0
@@ -26,7 +28,7 @@ DIMENSIONS = 4
 LEVELS = 12
 HASHED = 512
 
-PIECES = ("id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
+PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 @cache
@@ -77,14 +79,55 @@ def hilbert_key(points: np.ndarray, levels: int = LEVELS) -> np.ndarray:
     return key
 
 
-@cache
-def tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+#: White space before a blank, in any reading of the term: some tokenizers take both together.
+TWO_BLANKS = re.compile("[\x00-\x20\x7f-\xa0\u1680\u180e\u2000-\u206f\u3000\ufeff] ")
+#: At most so many words are kept with their ids, none of them longer than this.
+KEPT_WORDS, KEPT_CHARS = 1 << 20, 40
+
+
+class TokenIds(dict):
+    """The tokenizer's ids of texts, as little-endian 32-bit numbers; most words are looked up.
+
+    A byte-level tokenizer splits every text where a blank follows a visible character, so the ids of a
+    text are those of its words, each with the blank before it. This dictionary holds words without the
+    blank. When it is half full, only words that are met again stay. Texts with other white space before
+    a blank, and all texts of other tokenizers, are encoded as a whole.
+    """
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
 
-    t = Tokenizer.from_file(path)
-    t.encode_special_tokens = True
-    return t
+        self.tokenizer, self.older = Tokenizer.from_file(path), {}
+        parts = json.loads(self.tokenizer.to_str())
+        split = parts["pre_tokenizer"] or {}
+        self.by_words = (parts["normalizer"] is None and split.get("type") == "ByteLevel" and split["use_regex"]
+                         and not split["add_prefix_space"] and not any(
+                             " " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in parts["added_tokens"]))
+
+    def encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word) or self.encode(" " + word)
+        if len(word) <= KEPT_CHARS:
+            if len(self) >= KEPT_WORDS // 2:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def of(self, text: str) -> np.ndarray:
+        if not self.by_words or TWO_BLANKS.search(text):
+            return np.frombuffer(self.encode(text), "<u4")
+        first, *words = text.split(" ")
+        return np.frombuffer(self.encode(first) + b"".join(map(self.__getitem__, words)), "<u4")
+
+
+@cache
+def token_ids(path: str) -> TokenIds:
+    """One dictionary for each tokenizer file and Python process."""
+    return TokenIds(path)
 
 
 class Sequences:
@@ -129,7 +172,7 @@ class Sequences:
     def take(self) -> pd.DataFrame:
         rows, self.done = self.done, []
         return pd.DataFrame([(*r[:6], r[6].astype("<u4").tobytes()) for r in rows],
-                            columns=[c.split()[0] for c in PIECES.split(", ")])
+                            columns=["id", *(c.split()[0] for c in PIECES.split(", "))])
 
 
 def pack(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", size: int = SEQUENCE,
@@ -146,18 +189,18 @@ def pack(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str =
         return pd.Series(hilbert_key(np.array([project(t) for t in texts]).reshape(-1, DIMENSIONS)), dtype="int64")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = tokenizer(tokenizer_file).encode_batch_fast
+        ids = token_ids(tokenizer_file)
         out = Sequences(TaskContext.get().partitionId() << 32, size)
         for batch in batches:
             for i in range(0, len(batch), 50):
                 some = batch.iloc[i:i + 50]
-                for doc, e in zip(some.id, encode(list(some.text), add_special_tokens=False)):
-                    out.add(doc, np.array([*e.ids, end_id], np.uint32))
+                for doc, words in zip(some.id, some.text):
+                    out.add(doc, np.append(ids.of(words), np.uint32(end_id)))
                 yield out.take()
         out.finish()
         yield out.take()
 
     rows = text_rows(docs, key, text)
     rows = rows.select("id", "text", curve("text").alias("curve"), F.xxhash64("id", "text").alias("tie"))
-    return (rows.repartitionByRange("curve", "tie").sortWithinPartitions("curve", "tie", "id")
-            .select("id", "text").mapInPandas(cut, PIECES))
+    ordered = rows.repartitionByRange("curve", "tie").sortWithinPartitions("curve", "tie", "id")
+    return map_by_id(ordered.select("id", "text"), cut, PIECES)

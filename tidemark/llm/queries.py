@@ -88,7 +88,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.gaps(records, archives).write.parquet(f"{folder}/gaps")
 
     def page(uri: str):
-        return F.substring_index(uri, ":", -1).cast("long")
+        return F.substring_index(uri, ":", -1).try_cast("long")
 
     return records.select(page("record_id").alias("page_id"), "payload_bytes", F.col("payload_sha1").alias("payload_digest"),
                           "record_type", page("refers_to").alias("refers_to"))

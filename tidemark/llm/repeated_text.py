@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import sieved, text_rows, with_texts
+from tidemark.llm.batches import map_by_id, sieved, text_rows, with_texts
 from tidemark.session import materialize
 
 WINDOW = 400
@@ -139,9 +139,8 @@ def remove_repeats(docs: DataFrame, work: str, key: str = "doc_id", text: str =
     are empty. Repeated rows are texts of their own, so they remove each other.
     """
     rows = text_rows(docs, key, text).select("id", F.xxhash64("text").alias("sum"), "text")
-    types = f"id {rows.schema['id'].dataType.simpleString()}, sum long, first long"
-    found = (rows.where(F.octet_length("text") >= WINDOW).select("id", "sum", "text")
-             .mapInPandas(find_stretches, f"{types}, count long, core long, whole long"))
+    found = map_by_id(rows.where(F.octet_length("text") >= WINDOW), find_stretches,
+                      "sum long, first long, count long, core long, whole long")
     found = found.withColumns({"first": F.col("first").cast("int"), "count": F.col("count").cast("int")})
 
     shared = found.groupBy("core").count().where(F.col("count") > 1).select("core")
@@ -154,18 +153,17 @@ def remove_repeats(docs: DataFrame, work: str, key: str = "doc_id", text: str =
     mixed = kinds.groupBy("core").count().where(F.col("count") > 1).select("core")
     apart = materialize(kinds.join(mixed, "core").select("one.*", "core").groupBy("id", "sum").agg(
         F.collect_list(F.struct("first", "count", "core")).alias("parts")), f"{work}/apart")
-    windows = materialize(with_texts(rows, apart).select("id", "sum", "text", "parts")
-                          .mapInPandas(find_windows, f"{types}, core long, digit long"), f"{work}/windows")
+    windows = materialize(map_by_id(with_texts(rows, apart).select("id", "sum", "text", "parts"), find_windows,
+                                    "sum long, first long, core long, digit long"), f"{work}/windows")
     again = windows.groupBy("core", "digit").count().where(F.col("count") > 1).select("core", "digit")
     single = (windows.join(again, ["core", "digit"])
               .select("id", "sum", "first", (F.col("first") + F.lit(WINDOW)).alias("end")))
 
     spans = materialize(equal.union(single).groupBy("id", "sum").agg(
-        F.collect_list(F.struct("first", "end")).alias("spans")), f"{work}/spans")
-    out = f"id {rows.schema['id'].dataType.simpleString()}, n_bytes long, kept binary, n_removed long, n_spans long"
+        F.collect_set(F.struct("first", "end")).alias("spans")), f"{work}/spans")
     cut = with_texts(rows, spans, "left").select(
         "id", "text", F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias("spans"))
     whole = sieved(rows, spans, ["id", "sum"], "left_anti").select(
         "id", F.octet_length("text").cast("long").alias("n_bytes"), F.encode("text", "UTF-8").alias("kept"),
         F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
-    return whole.union(cut.mapInPandas(cut_texts, out))
+    return whole.union(map_by_id(cut, cut_texts, "n_bytes long, kept binary, n_removed long, n_spans long"))

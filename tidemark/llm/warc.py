@@ -55,21 +55,22 @@ def record(record_id: str, uri: str | None, payload: bytes, refers_to: str | Non
 
 
 def revisits(pages: DataFrame, key: str, body: str, least: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """``(id, refers_to)`` of every page whose payload a page with a larger id has too."""
+    """``(id, sha1, refers_to)`` of every page whose payload a page with a larger id has too, once each."""
     data = F.encode(F.coalesce(body, F.lit("")), "UTF-8")
     seen = pages.select(F.col(key).alias("id"), F.sha1(data).alias("sha1"), F.octet_length(data).alias("n"))
     seen = seen.where(F.col("n") >= least).drop("n")
     last = seen.groupBy("sha1").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return seen.join(last, "sha1").where("id < refers_to").select("id", "refers_to")
+    return seen.join(last, "sha1").where("id < refers_to").select("id", "sha1", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, prefix: str, date: str, key: str = "page_id", url: str = "url",
                    body: str = "html") -> DataFrame:
     """Write each page as a record and return ``(path, length)`` of the archives.
 
-    Record ids are ``prefix`` and the page's key, which must be unique. Of pages with equal payloads of at
-    least ``MIN_REVISIT_BYTES``, that with the largest key is stored and the others refer to it. A null
-    body is empty; a null address leaves the header out. The files of an attempt that failed stay
+    Record ids are ``prefix`` and the page's key, or ``prefix`` alone if it is null. Every row becomes one
+    record, so keys should be unique. Of pages with equal payloads of at least ``MIN_REVISIT_BYTES``, that
+    with the largest key is stored and the others refer to it. A null body is empty; a null address
+    leaves the header out. The files of an attempt that failed stay
     behind, but only those of completed tasks are listed in the result.
     """
     target = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
@@ -85,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str, prefix: str, date: str, key: s
                     name = f"part-{task.partitionId():05}-{task.taskAttemptId()}-{len(done)}.warc.gz"
                     out = store.open_output_stream(f"{path}/{name}", compression=None)
                 packer = zlib.compressobj(6, zlib.DEFLATED, 31)
-                data = record(f"{prefix}{page}", uri, text.encode(), first and f"{prefix}{first}", date)
+                data = record(f"{prefix}{page or ''}", uri, text.encode(), first and f"{prefix}{first}", date)
                 out.write(packer.compress(data) + packer.flush())
                 if out.tell() >= FILE_BYTES:
                     done.append((f"{target}/{name}", out.tell()))
@@ -99,7 +100,9 @@ def write_archives(pages: DataFrame, folder: str, prefix: str, date: str, key: s
     store, path = fs.FileSystem.from_uri(target)
     store.create_dir(path, recursive=True)
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.coalesce(body, F.lit("")).alias("body"))
-    rows = rows.join(revisits(pages, key, body).withColumn("refers_to", F.col("refers_to").cast("string")), "id", "left")
+    rows = rows.withColumn("sha1", F.sha1(F.encode("body", "UTF-8"))).join(revisits(pages, key, body), ["id", "sha1"], "left")
+    # Keys go to Python as text: pandas would round long numbers with a null among them.
+    rows = rows.select(*[F.col(c).cast("string").alias(c) for c in ("id", "refers_to")], "url", "body")
     return materialize(rows.mapInPandas(write, "path string, length long"), f"{folder}/written")
 
 
