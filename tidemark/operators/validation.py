@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.integers import is_strict_int32, strict_int32
 from tidemark.functions.json_text import parse_record
+from tidemark.session import materialize, run_folder
 from tidemark.spec import CUSTOMER, TableSpec
 
 REASONS = ("malformed_json", "missing_field", "bad_int", "too_long", "duplicate_key")
@@ -64,14 +65,16 @@ def key_flags(candidates: DataFrame, stored: DataFrame, key: str = "customer_id"
     """Per candidate key: ``copies`` among candidates and whether the key is ``stored``.
 
     One row per distinct candidate key. Counting is a partial (map-side) aggregate, so a key
-    repeated on a third of all lines still costs one row per task before the shuffle.
+    repeated on a third of all lines still costs one row per task before the shuffle. The flags are
+    written, so that joining them back to the lines is a join of its own, whose hot keys Spark
+    splits over several tasks.
     """
     counts = candidates.groupBy(F.col(key).cast("bigint").alias(key)).agg(F.count("*").alias("copies"))
     # The stored keys are cut down to the candidates first, so a small load leaves the stored table in place.
     stored_keys = stored.select(F.col(key).cast("bigint").alias(key)).join(counts.select(key), key, "left_semi")
     stored_keys = stored_keys.distinct().withColumn("stored", F.lit(True))
-    return (counts.join(stored_keys, key, "left")
-            .select(key, "copies", F.coalesce("stored", F.lit(False)).alias("stored")))
+    flags = counts.join(stored_keys, key, "left").select(key, "copies", F.coalesce("stored", F.lit(False)).alias("stored"))
+    return materialize(flags, run_folder(candidates.sparkSession, "key-flags") + "/flags")
 
 
 def with_reasons(checked: DataFrame, stored: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -119,6 +122,8 @@ def ordered_file_reasons(checked: DataFrame, file_order: str, stored_keys: DataF
     flags = (per_file.join(owner, "_k", "left").join(stored, "_k", "left")
              .select("_k", "_f", (F.coalesce(F.col("_stored"), F.lit(False)) | (F.col("_copies") > 1)
                                   | ~F.coalesce(F.col("_owner") == F.col("_f"), F.lit(False))).alias("_dup")))
+    # Written for the same reason as ``key_flags``.
+    flags = materialize(flags, run_folder(checked.sparkSession, "key-flags") + "/flags")
     joined = good.join(flags, (k == flags["_k"]) & (F.col(file_order) == flags["_f"]), "left")
     good_out = joined.select(*checked.columns, F.when(F.col("_dup"), F.lit("duplicate_key")).alias("reason"))
     bad_out = bad.select(*checked.columns, F.col("pre_reason").alias("reason"))
