@@ -28,35 +28,44 @@ from tidemark.llm.batches import keep_rows, text_of, text_rows
 
 #: Share of an item's words that may be edited.
 EDITS = 0.2
-#: Shorter items prove nothing, as any text may hold them.
-LEAST_WORDS = 8
+#: Items of fewer words are found only if nothing is changed, and shorter ones than ``EXACT_WORDS`` never,
+#: as any text may hold them.
+LEAST_WORDS, EXACT_WORDS = 8, 4
 SEED_WORDS = 3
 #: Samples of ``SAMPLED`` steps from each of ``WALKS`` walks. They find over 0.99 of the passages at the limit of edits.
 WALKS, SAMPLES, SAMPLED = 4, 16, 2
+#: Walks along windows with many edits drift apart, so they end after this many words.
+WALKED = 64
 #: Items whose words one task holds at once.
 BLOCK_ITEMS = 5000
-#: Windows embedded or checked at once.
-SLAB = 20_000
+#: Words of windows embedded or checked at once.
+SLAB = 1 << 20
 
 FOUND = "array<struct<item:long,edits:int,n_words:int>>"
 
 
+#: Scripts without blanks between words: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
+
+
 def words(text: str) -> list[str]:
-    """The words of a text in lower case, without punctuation or any other sign."""
-    return re.findall(r"\w+", text.lower())
+    """The words of a text in lower case, without punctuation. Unspaced scripts count by characters."""
+    return WORD.findall(text.lower())
 
 
 def walk(windows: np.ndarray, coins: np.ndarray) -> np.ndarray:
     """The symbols that a random walk along each window (one a row) writes at each of its steps.
 
-    ``coins`` holds 0 or 1 for each step and symbol. Windows end in a column of zeros, where walks stay.
+    The coin of a step and symbol is the highest bit of a random linear function, of which ``coins``
+    holds factor and summand for each step. Windows end in a column of zeros, where walks stay.
     """
     flat, place = windows.ravel(), np.arange(len(windows)) * windows.shape[1]
     last = place + windows.shape[1] - 1
     out = np.empty((len(coins), len(windows)), windows.dtype)
-    for step, coin in enumerate(coins):
+    for step, (factor, summand) in enumerate(coins):
         out[step] = symbol = flat[place]
-        place = np.minimum(place + coin[symbol], last)
+        place = np.minimum(place + (symbol.astype(np.uint32) * factor + summand >> np.uint32(31)), last)
     return out
 
 
@@ -77,31 +86,37 @@ class Finder:
     def __init__(self, items: list[tuple[int, str]], share: float, least_words: int):
         self.vocabulary: dict[str, int] = {}
         self.keys, self.edits, lists, seeds = [], [], [], []
-        for key, text in items:
-            w = words(text or "")
-            if len(w) < max(least_words, SEED_WORDS):
+        # By length, so that windows looked at together are about equally long.
+        for w, key in sorted(((words(text or ""), key) for key, text in items), key=lambda x: len(x[0])):
+            if len(w) < EXACT_WORDS:
                 continue
             ids = [self.vocabulary.setdefault(x, len(self.vocabulary) + 1) for x in w]
-            edits = min(int(share * len(w)), len(w) // SEED_WORDS - 1)
+            edits = min(int(share * len(w)), len(w) // SEED_WORDS - 1) if len(w) >= least_words else 0
             seeds += [(*ids[c:c + SEED_WORDS], len(lists), c) for c in (i * len(w) // (edits + 1) for i in range(edits + 1))]
-            lists.append(ids)
+            lists.append(np.array(ids, np.int32))
             self.keys.append(key)
             self.edits.append(edits)
         self.sizes = np.array([len(x) for x in lists], np.int64)
         self.longest = int(self.sizes.max(initial=0))
-        self.items = np.zeros((len(lists), self.longest + 1), np.int32)
-        for row, ids in zip(self.items, lists):
-            row[:len(ids)] = ids
+        self.items = lists
         table = np.array(seeds, np.int64).reshape(-1, SEED_WORDS + 2)
         code = self.codes(table[:, :SEED_WORDS].T)
         order = np.argsort(code, kind="stable")
         self.seed_codes, self.seed_items = code[order], table[order, SEED_WORDS:]
         rng = np.random.default_rng(3)
         self.walks = []
+        flat, begins = np.concatenate([*lists, np.zeros(1, np.int32)]), np.cumsum(self.sizes) - self.sizes
         for _ in range(WALKS if lists else 0):
-            coins = rng.integers(0, 2, (2 * self.longest, len(self.vocabulary) + 1), np.uint8)
-            at = (rng.random((SAMPLES * SAMPLED, len(lists))) * 2 * self.sizes).astype(np.int64)
-            self.walks.append((coins, at, np.take_along_axis(walk(self.items, coins), at, axis=0)))
+            coins = rng.integers(0, 1 << 32, (2 * WALKED, 2), np.uint32)
+            at = (rng.random((SAMPLES * SAMPLED, len(lists))) * 2 * np.minimum(self.sizes, WALKED)).astype(np.int64)
+            self.walks.append((coins, at, self.samples(flat, begins, self.sizes, coins, at)))
+
+    @staticmethod
+    def samples(ids: np.ndarray, begins: np.ndarray, sizes: np.ndarray, coins: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """What a walk along each window of ``ids`` writes at the steps ``at``."""
+        ramp = np.arange(min(sizes.max(initial=0), WALKED) + 1)
+        windows = np.where(ramp < np.minimum(sizes, WALKED)[:, None], ids[np.minimum(begins[:, None] + ramp, len(ids) - 1)], 0)
+        return np.take_along_axis(walk(windows, coins[:2 * len(ramp)]), at, axis=0)
 
     def codes(self, parts) -> np.ndarray:
         """One number for ``SEED_WORDS`` neighbouring words; a rare clash only costs a check."""
@@ -133,14 +148,19 @@ class Finder:
         rank = np.arange(len(place)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(first, times)
         which, offset = self.seed_items[rank].T
         hits = np.unique(which * len(ids) + place - offset)
-        close = [hits[i:i + SLAB][self.alike(ids, hits[i:i + SLAB])] for i in range(0, len(hits), SLAB)]
+        close = [hits[i:i + SLAB // WALKED][self.alike(ids, hits[i:i + SLAB // WALKED])] for i in range(0, len(hits), SLAB // WALKED)]
         which, start = np.divmod(np.concatenate(close) if close else hits, len(ids))
         doc = np.searchsorted(begins, start + self.sizes[which] // 2, side="right") - 1
         for k in np.unique(which):
             size, most = self.sizes[k], self.edits[k]
-            mine = np.flatnonzero(which == k)
-            region = ids[start[mine][:, None] - most + np.arange(size + 2 * most)]
-            edits = least_edits(region, self.items[k, :size])
+            # Starts that are no further apart than the item's edits are checked together.
+            near, first = np.unique(start[which == k] // (most + 1), return_index=True)
+            mine = np.flatnonzero(which == k)[first]
+            width = size + 3 * most + 1
+            at_once = max(1, SLAB // width)
+            edits = np.concatenate([
+                least_edits(ids[near[i:i + at_once, None] * (most + 1) - most + np.arange(width)], self.items[k])
+                for i in range(0, len(near), at_once)])
             for d in np.unique(doc[mine][edits <= most]):
                 out[d].append((self.keys[k], int(edits[doc[mine] == d].min()), int(size)))
         return out
@@ -148,11 +168,9 @@ class Finder:
     def alike(self, ids: np.ndarray, hits: np.ndarray) -> np.ndarray:
         """Whether some sample of steps is the same for a window and its item."""
         which, start = np.divmod(hits, len(ids))
-        ramp = np.arange(self.longest + 1)
-        windows = np.where(ramp < self.sizes[which][:, None], ids[start[:, None] + ramp], 0)
         same = np.zeros(len(hits), bool)
         for coins, at, wanted in self.walks:
-            equal = np.take_along_axis(walk(windows, coins), at[:, which], axis=0) == wanted[:, which]
+            equal = self.samples(ids, start, self.sizes[which], coins, at[:, which]) == wanted[:, which]
             same |= equal.reshape(SAMPLES, SAMPLED, -1).all(axis=1).any(axis=0)
         return same
 
@@ -172,7 +190,8 @@ def items_in(text: Column, items: DataFrame, key: str = "item_id", item_text: st
              least_words: int = LEAST_WORDS) -> Column:
     """The benchmark items that a text holds, as an array of ``(item, edits, n_words)``.
 
-    Null and empty texts hold none. Items of fewer than ``least_words`` words are never found.
+    Null and empty texts hold none. Items of fewer than ``least_words`` words are found unchanged only, and
+    those of fewer than ``EXACT_WORDS`` never.
     """
     def search(block: list[tuple[int, str]]) -> Column:
         made: list[Finder] = []
