@@ -49,6 +49,21 @@ def test_import_jsonl(spark, tables):
     assert_same(spark_rows(jobs.import_jsonl(spark, path)), rows)
 
 
+def test_quarantine_replay(spark, tables):
+    path, lines, stored, want = tables
+    text = {(r["file_name"], r["generation"], r["line_no"]): r["value"] for r in lines}
+    fixes = {}
+    for f in sorted(brute.table(f"{path}/line_fixes.parquet"), key=lambda f: f["fix_id"]):
+        fixes[(f["file_name"], f["generation"], f["line_no"])] = f["value"]
+    rows = [(s["customer_id"], s["customer_name"], s["reg_email"], s["reg_mob"], s["reg_status"]) for s in stored]
+    rows += [row for reason, row in want.values() if reason is None]
+    again = [{"file_name": "one load", "generation": 0, "line_no": i, "value": fixes.get(k, text[k])}
+             for i, k in enumerate(k for k, (reason, _) in want.items() if reason is not None)]
+    added = [row for reason, row in brute.reasons(again, {r[0] for r in rows}).values() if reason is None]
+    assert added
+    assert_same(spark_rows(jobs.quarantine_replay(spark, path)), rows + added)
+
+
 def test_insert_rows_equals_import(spark, tables):
     path = tables[0]
     assert_same(spark_rows(jobs.insert_rows(spark, path)), spark_rows(jobs.import_jsonl(spark, path)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, spark_rows
 from tidemark.operators import validation as V
-from tidemark.operators.lookups import BY_ID_ROUTE, BY_MOBILE_ROUTE
+from tidemark.operators.lookups import BY_ID_ROUTE, BY_MOBILE_ROUTE, phone_key
 from tidemark.plans import jobs
 
 ITEM = "/customerDetailses/{id}"
@@ -63,6 +63,8 @@ WANTED = {
                       *[(i, True, True, *STORED[4]) for i in range(100, 600)]],
     jobs.find_by_mobile: [(10, "found", 1, *STORED[0]), (11, "ambiguous", 2, *NONE), (12, "found", 1, *STORED[4]),
                           (13, "found", 1, *STORED[1]), (14, "not_found", 0, *NONE)],
+    jobs.phone_lookup_normalised: [(10, "found", 1, *STORED[0]), (11, "ambiguous", 2, *NONE), (12, "found", 1, *STORED[4]),
+                                   (13, "found", 1, *STORED[1]), (14, "found", 1, *STORED[0])],
     jobs.approx_hot_lookup_args: [(BY_ID_ROUTE, "7", 500, 500 / 507), *[(BY_MOBILE_ROUTE, a, 1, 0.2) for a in ("+1", "+3", "", None, " +1")]],
     jobs.count_rows: [(1, 0, 20, True, 5, 1), (2, 9, 2, True, 5, 3), (3, 0, 0, False, 5, None), (4, -1, 5, False, 5, None), (5, 0, 1001, False, 5, None)],
     jobs.delete_rows: [STORED[0], STORED[3], STORED[4]],
@@ -81,6 +83,12 @@ def test_returns_the_written_rows(spark, tables, job):
     assert_same(spark_rows(job(spark, tables)), WANTED[job])
 
 
+def test_phone_keys(spark):
+    typed = ["+1 555\u00a0123\u20114567", "++1-555-123\t4567", "1555\u30001234567", "0555 123-4567", "+", " - ", "", None, "1+2"]
+    rows = spark.createDataFrame(list(enumerate(typed)), "n int, p string").select("n", phone_key(F.col("p"))).collect()
+    assert [r[1] for r in sorted(rows)] == ["15551234567"] * 3 + ["05551234567", "", "", "", None, "1+2"]
+
+
 def test_a_hot_id_is_split_over_tasks(spark):
     small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -8,6 +8,8 @@ requests) are handled by adaptive execution, which splits the skewed join partit
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,21 +39,32 @@ def find_by_id(requests: DataFrame, table: DataFrame) -> DataFrame:
                          F.col("customer_id").cast("bigint").alias("customer_id"), *VALUE_COLUMNS)
 
 
-def phone_index(table: DataFrame) -> DataFrame:
-    """One row per distinct phone text (null included): how many rows hold it, and the row
+def as_typed(phone: Column) -> Column:
+    """The phone text itself."""
+    return phone
+
+
+def phone_key(phone: Column) -> Column:
+    """The phone however it is typed: without white space, dashes and leading plus signs. Null stays null."""
+    return F.regexp_replace(F.regexp_replace(phone, r"[\p{IsWhite_Space}\p{Pd}]", ""), r"^\++", "")
+
+
+def phone_index(table: DataFrame, key: Callable[[Column], Column] = as_typed) -> DataFrame:
+    """One row per distinct phone ``key`` (null included): how many rows hold it, and the row
     itself when exactly one does. A partial aggregate, so a phone on many rows costs little."""
-    agg = table.groupBy("reg_mob").agg(
+    return table.groupBy(key(F.col("reg_mob")).alias("_phone")).agg(
         F.count("*").alias("matches"),
-        F.min(F.struct(F.col("customer_id").cast("bigint").alias("customer_id"), "customer_name",
-                       "reg_email", "reg_status")).alias("_row"))
-    return agg
+        F.min(F.struct(F.col("customer_id").cast("bigint").alias("customer_id"), *VALUE_COLUMNS)).alias("_row"))
+
 
+def find_by_mobile(requests: DataFrame, table: DataFrame, key: Callable[[Column], Column] = as_typed) -> DataFrame:
+    """One row per phone lookup: found (one match), not_found, or ambiguous (several).
 
-def find_by_mobile(requests: DataFrame, table: DataFrame) -> DataFrame:
-    """One row per phone lookup: found (one match), not_found, or ambiguous (several)."""
-    req = requests.where(F.col("route") == BY_MOBILE_ROUTE).select("request_id", "requested_at", "arg")
-    idx = phone_index(table)
-    joined = req.join(idx, req["arg"].eqNullSafe(idx["reg_mob"]), "left")
+    Phones match if their ``key`` is equal: by default the exact text, or ``phone_key``.
+    """
+    req = requests.where(F.col("route") == BY_MOBILE_ROUTE).select("request_id", "requested_at", key(F.col("arg")).alias("arg"))
+    idx = phone_index(table, key)
+    joined = req.join(idx, req["arg"].eqNullSafe(idx["_phone"]), "left")
     matches = F.coalesce(F.col("matches"), F.lit(0)).cast("bigint")
     found = matches == 1
     status = F.when(matches == 0, "not_found").when(found, "found").otherwise("ambiguous")
@@ -60,7 +73,7 @@ def find_by_mobile(requests: DataFrame, table: DataFrame) -> DataFrame:
         F.when(found, F.col("_row.customer_id")).alias("customer_id"),
         F.when(found, F.col("_row.customer_name")).alias("customer_name"),
         F.when(found, F.col("_row.reg_email")).alias("reg_email"),
-        F.when(found, F.col("reg_mob")).alias("reg_mob"),
+        F.when(found, F.col("_row.reg_mob")).alias("reg_mob"),
         F.when(found, F.col("_row.reg_status")).alias("reg_status"),
     )
 

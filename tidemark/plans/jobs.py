@@ -121,6 +121,13 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/audit")
 
 
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table after a bulk load and a second try of its refused lines, with the corrections people typed."""
+    work, result = _bulk(spark, tables_dir, "quarantine-replay")
+    return B.replay_quarantine(result.store, spark.read.parquet(f"{work}/quarantine"),
+                               T.read_table(spark, tables_dir, "line_fixes"), f"{work}/replay")
+
+
 def import_jsonl_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fail-mode bulk load: the verdict, with the first refused line when the load is refused."""
     work = run_folder(spark, "import-jsonl-strict")
@@ -161,6 +168,12 @@ def find_by_mobile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.drop("requested_at")
 
 
+def phone_lookup_normalised(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every phone lookup answered however the number is typed: blanks, dashes and a leading plus don't count."""
+    out = L.find_by_mobile(T.lookup_requests(spark, tables_dir), T.customers(spark, tables_dir), L.phone_key)
+    return out.drop("requested_at")
+
+
 def lookup_as_of_request_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every id lookup answered against the table as it stood when the lookup arrived: the
     initial table with the change requests received by then applied in seq order."""
