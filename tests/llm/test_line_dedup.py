@@ -2,7 +2,9 @@
 
 from itertools import combinations
 
-from tidemark.llm.line_dedup import SHINGLE, remove_lines
+from pyspark.sql import functions as F
+
+from tidemark.llm.line_dedup import SHINGLE, near_pairs, remove_lines
 
 
 def shingles(line):
@@ -58,6 +60,38 @@ def test_long_repetitive_lines(spark, tmp_path, rng):
     assert got == {k: u * 260 for k, u in enumerate(units)} == brute(docs)
 
 
+def template_lines(spark, n):
+    """Made-up lines that differ in a number only, too short to be alike."""
+    line = F.format_string("Item %05d of the list is sold out, ask again soon", F.col("id"))
+    return spark.range(0, 100_000, 100_000 // n).select(F.col("id").alias("node"), line.alias("line"))
+
+
+def test_lines_of_a_template_are_not_all_compared(spark, tmp_path):
+    few, many = (near_pairs(t.select("node", F.col("node").alias("component"), F.lit(True).alias("stray")), t, 0.8,
+                            str(tmp_path / str(t.count()))).count() for t in (template_lines(spark, n) for n in (5_000, 20_000)))
+    assert many < 5 * max(few, 5_000)
+    docs = template_lines(spark, 50_000).selectExpr("node AS doc_id", "line AS text")
+    out = remove_lines(docs, str(tmp_path / "lines"))
+    assert out.agg(F.count("*"), F.sum("n_removed")).first() == (50_000, 0)
+
+
+def test_near_pairs_hold_all_alike_lines(spark, tmp_path, rng):
+    base = ["".join(rng.choice(list("abcdefgh "), n)) for n in (9, 30, 80, 200)]
+    lines = []
+    for _ in range(200):
+        line = list(base[rng.integers(4)])
+        for _ in range(rng.integers(0, 4)):
+            line[rng.integers(len(line))] = str(rng.choice(list("xyz")))
+        lines.append("".join(line) + "t" * int(rng.integers(0, 12)))
+    lines = sorted(set(lines))
+    sets = [shingles(x) for x in lines]
+    alike = {(a, b) for a, b in combinations(range(len(lines)), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    texts = spark.createDataFrame(list(enumerate(lines)), "node bigint, line string")
+    nodes = texts.selectExpr("node", "node AS component", "node % 3 > 0 AS stray")
+    got = {tuple(sorted((r.a, r.b))) for r in near_pairs(nodes, texts, 0.8, str(tmp_path)).collect()}
+    assert len(alike) > 100 and {(a, b) for a, b in alike if a % 3 or b % 3} <= got
+
+
 def test_odd_rows(spark, tmp_path):
     rows = [(None, "a line\nanother"), (1, None), (1, "a line"), (2, "a line"), (2, "a line"), (3, "\n\n")]
     df = spark.createDataFrame(rows, "doc_id bigint, text string")

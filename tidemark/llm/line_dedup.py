@@ -8,8 +8,9 @@ more, or if they are linked through others.
 - *Bands.* Lines that agree in all minima of a band share a bucket. A pair at the least
   similarity shares one with a probability of 0.997.
 - *Checks.* The shingle sets of candidates are compared exactly: first each line with its bucket's
-  most frequent one, which settles a group of edited copies without its pairs, then the lines of a
-  bucket that are still in different components.
+  most frequent one, which settles a group of edited copies without its pairs. Lines of a bucket
+  that are still in different components are compared if they share one of their rarest shingles,
+  as alike lines must. So lines of one template that differ in a number are not compared in pairs.
 - *Components.* Linked lines are united, and the first occurrence of a line of each component stays.
 
 All steps are DataFrame expressions, so the work stays in Spark's generated code.
@@ -31,7 +32,7 @@ SHINGLE = 8
 MINIMA, RANGE_BITS = 16, 27
 #: Minima that make up each band. Any two bands share one minimum at most.
 BANDS = ((0, 1, 2), (3, 4, 5), (6, 7, 8), (9, 10, 11), (12, 13, 14), (0, 3, 15), (1, 6, 9), (4, 7, 12), (10, 13, 15), (5, 8, 14))
-#: 64-bit words of the outline that rules out most pairs of a crowded bucket.
+#: 64-bit words of the outline that rules out most pairs before their texts are compared.
 OUTLINE = 32
 LINE = ["h1", "h2"]
 
@@ -110,6 +111,38 @@ def candidates(known: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
     return materialize(pairs.distinct(), f"{work}/pairs"), members.drop("first")
 
 
+def rare_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """``(node, size, x, rank, short)``: shingles ``x`` of each line that one of two alike lines must share with the other.
+
+    Each set of shingles is put in one order, by how many lines hold them. Of two alike sets, the longer has a shared
+    one among its first, and the shorter among its first ``short`` ones. Shingles of one line alone come first and pair
+    with nothing. So what all lines of a template hold is left out, unless the lines hold little else.
+    """
+    sets = texts.select("node", F.transform(F.array(F.encode("line", "UTF-16BE")), shingles)[0].alias("set"))
+    held = sets.select("node", F.size("set").alias("size"), "set").select("node", "size", F.explode("set").alias("x"))
+    shared = held.join(held.groupBy("x").agg(F.count("*").alias("n")).where("n > 1"), "x")
+    lines = shared.groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("n", "x"))).alias("set"))
+    ranked = lines.select("node", "size", (F.col("size") - F.size("set")).alias("alone"), F.posexplode("set").alias("at", "one"))
+    found = ranked.select("node", "size", F.col("one.x").alias("x"), (F.col("alone") + F.col("at") + 1).alias("rank"))
+    unlike = F.col("size") * (1 - least) + 1e-6
+    return found.where(F.col("rank") <= unlike + 1).withColumn("short", F.col("rank") <= unlike / (1 + least) + 1)
+
+
+def near_pairs(nodes: DataFrame, texts: DataFrame, least: float, work: str) -> DataFrame:
+    """Pairs ``(a, b, component, other)`` of lines that may be alike, one of them a ``stray``, in different components."""
+    rare = materialize(rare_shingles(texts, least).join(nodes, "node"), f"{work}/rare")
+    own = rare.where("stray").selectExpr("node AS a", "component", "size AS size_a", "rank AS rank_a", "x",
+                                         "explode(if(short, array(true, false), array(false))) AS a_first")
+    others = rare.selectExpr("node AS b", "component AS other", "size AS size_b", "rank AS rank_b", "stray AS stray_b", "x",
+                             "explode(if(short, array(true, false), array(true))) AS a_first")
+    left = F.least(F.col("size_a") - F.col("rank_a"), F.col("size_b") - F.col("rank_b")) + 1
+    enough = left >= (F.col("size_a") + F.col("size_b")) * least / (1 + least) - 1e-6
+    a_is_first = F.struct("size_a", "a") < F.struct("size_b", "b")
+    found = own.join(others, ["x", "a_first"]).where(
+        (F.col("component") != F.col("other")) & (F.col("a_first") == a_is_first) & (F.col("a_first") | ~F.col("stray_b")) & enough)
+    return found.select("a", "b", "component", "other").distinct()
+
+
 def groups(pairs: DataFrame, members: DataFrame, texts: DataFrame, least: float, work: str) -> DataFrame:
     """``(node, component)`` of all distinct lines that are like another one."""
     found = connected_components(links(pairs, texts, least), f"{work}/first")
@@ -117,14 +150,14 @@ def groups(pairs: DataFrame, members: DataFrame, texts: DataFrame, least: float,
     sizes = rest.groupBy("band", "component").agg(F.count("*").alias("n"))
     main = (sizes.groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"))
             .where("parts > 1").drop("parts"))
-    rest = materialize(rest.join(main, "band"), f"{work}/rest")
-    shape = outlines(texts.join(rest.select("node").distinct(), "node", "left_semi"))
+    nodes = rest.join(main, "band").groupBy("node", "component").agg(F.bool_or(F.expr("component <> main")).alias("stray"))
+    nodes = materialize(nodes, f"{work}/rest")
+    some = texts.join(nodes.select("node"), "node", "left_semi")
+    near = materialize(near_pairs(nodes, some, least, work), f"{work}/near")
+    shape = outlines(some)
     shape = materialize(shape.select("node", F.struct(*shape.columns).alias("x")), f"{work}/outlines")
-    rest = rest.join(shape, "node").select("band", "component", "main", "x")
-    strays = rest.where("component <> main").select("band", F.col("component").alias("other"), F.col("x").alias("y"))
-    apart = strays.join(rest, (strays.band == rest.band) & (F.col("other") != F.col("component"))
-                        & ((F.col("component") == F.col("main")) | (F.col("x.node") < F.col("y.node"))) & may_be_alike(least))
-    more = links(apart.selectExpr("x.node AS a", "y.node AS b", "component", "other"), texts, least)
+    apart = near.join(shape.toDF("a", "x"), "a").join(shape.toDF("b", "y"), "b").where(may_be_alike(least))
+    more = links(apart.drop("x", "y"), texts, least)
     joined = connected_components(more.select("component", "other"), f"{work}/second").toDF("node", "whole")
     return (found.join(joined.toDF("component", "whole"), "component", "left")
             .select("node", F.coalesce("whole", "component").alias("component"))
