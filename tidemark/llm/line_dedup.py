@@ -9,8 +9,9 @@ more, or if they are linked through others.
   similarity shares one with a probability of 0.997.
 - *Checks.* The shingle sets of candidates are compared exactly: first each line with its bucket's
   most frequent one, which settles a group of edited copies without its pairs. Lines of a bucket
-  that are still in different components are compared if they share one of their rarest shingles,
-  as alike lines must. So lines of one template that differ in a number are not compared in pairs.
+  that are still in different components are compared. Where these are more than ``FEW``, only those
+  that share one of their rarest shingles are, as alike lines must. So lines of one template that
+  differ in a number are not compared in pairs.
 - *Components.* Linked lines are united, and the first occurrence of a line of each component stays.
 
 All steps are DataFrame expressions, so the work stays in Spark's generated code.
@@ -34,6 +35,8 @@ MINIMA, RANGE_BITS = 16, 27
 BANDS = ((0, 1, 2), (3, 4, 5), (6, 7, 8), (9, 10, 11), (12, 13, 14), (0, 3, 15), (1, 6, 9), (4, 7, 12), (10, 13, 15), (5, 8, 14))
 #: 64-bit words of the outline that rules out most pairs before their texts are compared.
 OUTLINE = 32
+#: Lines of a bucket outside its largest component, up to which each is compared with the whole bucket.
+FEW = 50
 LINE = ["h1", "h2"]
 
 
@@ -143,21 +146,24 @@ def near_pairs(nodes: DataFrame, texts: DataFrame, least: float, work: str) -> D
     return found.select("a", "b", "component", "other").distinct()
 
 
-def groups(pairs: DataFrame, members: DataFrame, texts: DataFrame, least: float, work: str) -> DataFrame:
+def groups(pairs: DataFrame, members: DataFrame, texts: DataFrame, least: float, work: str, few: int = FEW) -> DataFrame:
     """``(node, component)`` of all distinct lines that are like another one."""
     found = connected_components(links(pairs, texts, least), f"{work}/first")
     rest = members.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     sizes = rest.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = (sizes.groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"))
-            .where("parts > 1").drop("parts"))
-    nodes = rest.join(main, "band").groupBy("node", "component").agg(F.bool_or(F.expr("component <> main")).alias("stray"))
-    nodes = materialize(nodes, f"{work}/rest")
-    some = texts.join(nodes.select("node"), "node", "left_semi")
-    near = materialize(near_pairs(nodes, some, least, work), f"{work}/near")
-    shape = outlines(some)
+    main = sizes.groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("main"), (F.sum("n") - F.max("n")).alias("strays"))
+    rest = materialize(rest.join(main.where("strays > 0"), "band"), f"{work}/rest")
+    shape = outlines(texts.join(rest.select("node").distinct(), "node", "left_semi"))
     shape = materialize(shape.select("node", F.struct(*shape.columns).alias("x")), f"{work}/outlines")
-    apart = near.join(shape.toDF("a", "x"), "a").join(shape.toDF("b", "y"), "b").where(may_be_alike(least))
-    more = links(apart.drop("x", "y"), texts, least)
+    small = rest.where(F.col("strays") <= few).join(shape, "node").select("band", "component", "main", "x")
+    strays = small.where("component <> main").select("band", F.col("component").alias("other"), F.col("x").alias("y"))
+    apart = strays.join(small, (strays.band == small.band) & (F.col("other") != F.col("component"))
+                        & ((F.col("component") == F.col("main")) | (F.col("x.node") < F.col("y.node"))) & may_be_alike(least))
+    crowd = rest.where(F.col("strays") > few).groupBy("node", "component").agg(F.bool_or(F.expr("component <> main")).alias("stray"))
+    crowd = materialize(crowd, f"{work}/crowd")
+    near = near_pairs(crowd, texts.join(crowd.select("node"), "node", "left_semi"), least, work)
+    near = near.join(shape.toDF("a", "x"), "a").join(shape.toDF("b", "y"), "b").where(may_be_alike(least)).drop("x", "y")
+    more = links(near.union(apart.selectExpr("x.node", "y.node", "component", "other")), texts, least)
     joined = connected_components(more.select("component", "other"), f"{work}/second").toDF("node", "whole")
     return (found.join(joined.toDF("component", "whole"), "component", "left")
             .select("node", F.coalesce("whole", "component").alias("component"))
