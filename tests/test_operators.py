@@ -153,3 +153,20 @@ def test_seeding_more_rows_than_a_handful(spark, tmp_path):
     table, _ = change_log.replay(change_log.seed_ops(seeds), stored, str(tmp_path))
     made = {r.customer_id: r.customer_name for r in table.collect()}
     assert made == {2: "seed 2", 50: "other", **{51 + k: f"seed {i}" for k, i in enumerate([1, *range(3, 10)])}}
+
+
+def test_saves_that_keep_ids_are_decoded_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def seen(x):
+        calls.add(1)
+        return x
+
+    table = spark.createDataFrame([(1, "a", None, None, 0)], CUSTOMER_SCHEMA)
+    ops = spark.range(20).select(
+        F.col("id").alias("_ord"), F.udf(seen, "bigint")(F.when(F.col("id") % 2 == 0, F.col("id") + 1)).alias("x"),
+        F.lit(None).cast("string").alias("reason"), F.lit("n").alias("customer_name"), F.lit("e").alias("reg_email"),
+        F.lit("m").alias("reg_mob"), F.lit(1).alias("reg_status"), *[F.lit(True).alias(f"set_{c}") for c in change_log.VALUES])
+    saved = change_log.keep_ids_upsert(ops, table, run_folder(spark, "keep")).collect()
+    assert sorted(r["customer_id"] for r in saved) == [*range(1, 20, 2), *range(20, 30)]
+    assert calls.value == 20
