@@ -3,10 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from compare import assert_same, spark_rows
+from tidemark.operators import lookups as L
 from tidemark.plans import jobs
+from tidemark.session import run_folder
 
 COLS = ["customer_id", "customer_name", "reg_email", "reg_mob", "reg_status"]
 JSON = {"customerId": "customer_id", "customerName": "customer_name", "regEmail": "reg_email",
@@ -100,3 +103,29 @@ def test_audit_stored_rows(spark, tables):
         if p:
             want.append((r["customer_id"], p))
     assert_same(spark_rows(jobs.audit_stored_rows(spark, path)), want)
+
+
+def test_pages_of_many_orders_read_the_table_a_few_times(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(x):
+        reads.add(1)
+        return x
+
+    rows = [{"customer_id": i, "customer_name": None if i % 7 == 0 else f"n{i * 31 % 50}", "reg_email": f"e{i * 17 % 900}",
+             "reg_mob": None if i % 2 else "+1", "reg_status": None if i % 11 == 0 else i % 3} for i in range(5000)]
+    table = spark.createDataFrame([tuple(r[c] for c in COLS) for r in rows],
+                                  "customer_id bigint, customer_name string, reg_email string, reg_mob string, reg_status int")
+    sorts = [["regStatus,desc"], ["regStatus", "customerName,desc"], ["regMob", "regEmail,desc"], ["customerId,desc", "regMob"],
+             ["customerName"], ["regMob,desc", "customerId,desc"], ["regEmail"], ["customerName,desc", "regStatus"], []]
+    asked = [(n, s, page, size) for n, (s, (page, size)) in enumerate(
+        (s, p) for s in sorts for p in [(0, 20), (3, 700), (249, 20), (4, 1000), (250, 20)])]
+    listing = spark.createDataFrame(asked, "request_id bigint, sort array<string>, page int, size int")
+    counted = table.withColumn("customer_id", F.udf(seen, "bigint")("customer_id"))
+    got = spark_rows(L.page_rows(listing, counted, len(rows), run_folder(spark, "pages")))
+    want = []
+    for n, s, page, size in asked:
+        ordered = sorted(rows, key=order_key(parse_terms(s)))
+        want += [(n, i, *[r[c] for c in COLS]) for i, r in enumerate(ordered[page * size:page * size + size])]
+    assert_same(got, want)
+    assert reads.value <= 4 * len(rows)
