@@ -2,14 +2,21 @@
 
 import datetime as dt
 import os
+import random
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 import brute_changes as BC
 import mysql_text
 from compare import assert_same, spark_rows
+from tidemark.operators import timeline
+from tidemark.operators.change_log import VALUES, request_ops
 from tidemark.plans import jobs
+from tidemark.session import run_folder
+from tidemark.sources import tables as T
 
 BUCKET = "inbound-customers"
 SEED_IDS = (1, 2, 3, 4)
@@ -104,3 +111,24 @@ def test_trace_and_sync_script_equal_the_sequential_version(spark, data_root):
     for _, _, statement in spark_rows(jobs.mysql_sync_script(spark, path)):
         mysql_text.run(statement, table)
     assert_same(BC.as_rows(table), final)
+
+
+def size_of(folder):
+    return sum(f.stat().st_size for f in Path(folder).rglob("*.parquet"))
+
+
+def long_text(n):
+    """Made-up text that does not compress well."""
+    return random.Random(n).randbytes(2000).hex()
+
+
+def test_rounds_write_the_values_once(spark):
+    table = spark.createDataFrame([(1, "a", None, None, 0)], "customer_id bigint, customer_name string, reg_email string, "
+                                                             "reg_mob string, reg_status int")
+    ops = spark.createDataFrame([(n, "save", 4 if n == 9 else None, None, long_text(n), "e", "m", 1) for n in range(300)],
+                                "_ord bigint, kind string, x bigint, reason string, customer_name string, reg_email string, "
+                                "reg_mob string, reg_status int").withColumns({f"set_{c}": F.lit(True) for c in VALUES})
+    work = run_folder(spark, "rounds")
+    ids = {r["customer_id"] for r in timeline.apply_in_time_order(ops, table, work).table.collect()}
+    assert ids == set(range(1, 301))  # the save of id 4 replaces the row that an earlier save made
+    assert size_of(work) < 1.5 * 300 * 2000
