@@ -132,3 +132,14 @@ def test_rounds_write_the_values_once(spark):
     ids = {r["customer_id"] for r in timeline.apply_in_time_order(ops, table, work).table.collect()}
     assert ids == set(range(1, 301))  # the save of id 4 replaces the row that an earlier save made
     assert size_of(work) < 1.5 * 300 * 2000
+
+
+def test_loading_writes_no_raw_lines(spark):
+    lines = spark.createDataFrame([("f", 1, n, f'{{"customerId": {n}, "customerName": "a", "regEmail": "e", "regMob": "m", '
+                                               f'"regStatus": 1, "note": "{long_text(n)}"}}') for n in range(100)],
+                                  "file_name string, generation bigint, line_no int, value string")
+    loading = spark.createDataFrame([("f", 1, dt.datetime(2026, 1, 1), "n1")],
+                                    "file_name string, generation bigint, first_delivered_at timestamp, event_id string")
+    work = run_folder(spark, "load-lines")
+    assert jobs._load_ops(loading, lines, work).where("reason is null").count() == 100
+    assert size_of(work) < 100 * 2000
