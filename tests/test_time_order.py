@@ -143,3 +143,15 @@ def test_loading_writes_no_raw_lines(spark):
     work = run_folder(spark, "load-lines")
     assert jobs._load_ops(loading, lines, work).where("reason is null").count() == 100
     assert size_of(work) < 100 * 2000
+
+
+def test_requests_are_decoded_once(spark, sf01, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+
+    def seen(x):
+        calls.add(1)
+        return x
+
+    monkeypatch.setattr(jobs.C, "request_ops", lambda *a: request_ops(*a).withColumn("x", F.udf(seen, "bigint")("x")))
+    jobs.trace_stored_values(spark, sf01)
+    assert 0 < calls.value <= request_ops(T.change_requests(spark, sf01), T.seed_rows(spark, sf01)).count()
