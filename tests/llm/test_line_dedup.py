@@ -75,6 +75,17 @@ def test_lines_of_a_template_are_not_all_compared(spark, tmp_path):
     assert out.agg(F.count("*"), F.sum("n_removed")).first() == (50_000, 0)
 
 
+def test_long_lines_around_one_passage_are_compared_directly(spark, tmp_path, rng):
+    """Their pairs are fewer than their shingles, so the search by rare shingles would be more work."""
+    new = lambda n: "".join(rng.choice(list("abcdefghijklmnop "), n))
+    passage = new(300)
+    docs = [(k, new(50) + passage + new(50)) for k in range(300)]
+    out = remove_lines(spark.createDataFrame(docs, "doc_id bigint, text string"), str(tmp_path))
+    assert out.agg(F.count("*"), F.sum("n_removed")).first() == (300, 0)
+    strays = spark.read.parquet(f"{tmp_path}/rest").agg(F.max("strays")).first()[0]
+    assert strays > 50 and spark.read.parquet(f"{tmp_path}/crowd").isEmpty()
+
+
 def test_near_pairs_hold_all_alike_lines(spark, tmp_path, rng):
     base = ["".join(rng.choice(list("abcdefgh "), n)) for n in (9, 30, 80, 200)]
     lines = []
