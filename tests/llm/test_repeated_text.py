@@ -3,7 +3,9 @@
 import string
 from collections import Counter
 
-from tidemark.llm.repeated_text import WINDOW, cut_out, remove_repeats
+from pyspark.sql import functions as F
+
+from tidemark.llm.repeated_text import SHARE, WINDOW, cut_out, remove_repeats, with_counted
 
 
 def brute(texts):
@@ -37,3 +39,18 @@ def test_long_ids_beside_a_null(spark, tmp_path, rng):
 
 def test_no_rows(spark, tmp_path):
     assert remove_repeats(spark.createDataFrame([], "doc_id bigint, text string"), str(tmp_path)).collect() == []
+
+
+def test_rows_of_a_very_common_key_go_to_many_tasks(spark):
+    rows = spark.range(20 * SHARE + 3).select("id", F.greatest("id", F.lit(20 * SHARE)).alias("core"))
+    counts = rows.groupBy("core").count().where("count > 1")
+    keep = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for k, v in zip(keep, ("-1", "false")):
+            spark.conf.set(k, v)
+        tasks = with_counted(rows, counts, ["core"], ["id"]).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in keep.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in tasks) == 20 * SHARE + 1
+    assert max(r["count"] for r in tasks) < 10 * SHARE
